@@ -71,12 +71,14 @@ def mark_members(
     members: DataFrame,
     member_column: str,
     out: str,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int = 0,
 ) -> DataFrame:
     """Boolean ``out``: ``df[column]`` equals some ``members[member_column]``.
 
     Never NULL: a NULL value or a miss gives FALSE. The member side is reduced
-    to distinct non-NULL values before the join.
+    to distinct non-NULL values before the join. Pass ``broadcast_rows`` when
+    the member list is a small dimension; by default the planner (and AQE at
+    run time) chooses the join from measured sizes.
     """
     keys = (
         members.select(F.col(member_column).alias("__member"))

@@ -216,6 +216,7 @@ def update_or_append(stage: DataFrame, incoming: DataFrame, now: dt.datetime) ->
             "update_timestamp": now_ts,
         },
         check_unique=False,  # incoming is reduced to one row per key
+        broadcast_rows=0,  # incoming grows with the raw history: shuffle both sides
     )
 
 
