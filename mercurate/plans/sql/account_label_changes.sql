@@ -30,10 +30,10 @@ reach(internal_mid, lvl) AS (
     JOIN based b ON b.internal_mid = child.parent_internal_mid
     WHERE b.base IS NULL AND r.lvl < 6
 ),
+best AS (SELECT internal_mid, MIN(lvl) AS lvl FROM reach GROUP BY internal_mid),
 labelled AS (
-    SELECT b.*, COALESCE(b.base, 'Chain_L' || CAST(MIN(r.lvl) AS VARCHAR)) AS label
-    FROM based b LEFT JOIN reach r ON r.internal_mid = b.internal_mid
-    GROUP BY ALL
+    SELECT b.*, COALESCE(b.base, 'Chain_L' || CAST(best.lvl AS VARCHAR)) AS label
+    FROM based b LEFT JOIN best ON best.internal_mid = b.internal_mid
 )
 SELECT internal_mid, previous_standard_mid_type AS previous_label, label AS current_label,
        CASE WHEN NOT in_previous THEN 'new' WHEN NOT in_today THEN 'gone' ELSE 'changed' END AS change
