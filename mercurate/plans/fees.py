@@ -74,14 +74,24 @@ def _winner_order() -> Column:
     )
 
 
-def with_dimension_categories(df: DataFrame, dim: DataFrame) -> DataFrame:
-    """Attach the reduced dimension's categories as ``fee_category_l1..l3``."""
+def category_lookup(dim: DataFrame) -> DataFrame:
+    """The reduced dimension as ``(__dim_fee_id, fee_category_l1..l3)``, broadcast when provably small."""
     reduced = reduce_fee_dimension(dim).select(
         F.col("fee_id").alias("__dim_fee_id"),
         *[F.col(d).alias(c) for d, c in zip(DIM_CATEGORY_COLUMNS, CATEGORY_COLUMNS)],
     )
     reduced, _ = broadcast_if_bounded(reduced)
-    return df.join(reduced, df["fee_id"] == reduced["__dim_fee_id"], "left").drop("__dim_fee_id")
+    return reduced
+
+
+def with_dimension_categories(df: DataFrame, dim: DataFrame | None = None,
+                              lookup: DataFrame | None = None) -> DataFrame:
+    """Attach the reduced dimension's categories as ``fee_category_l1..l3``.
+
+    Pass a prepared ``lookup`` (:func:`category_lookup`) to reuse it across runs.
+    """
+    lookup = lookup if lookup is not None else category_lookup(dim)
+    return df.join(lookup, df["fee_id"] == lookup["__dim_fee_id"], "left").drop("__dim_fee_id")
 
 
 def valid_fee_rows(raw: DataFrame) -> DataFrame:
@@ -274,8 +284,8 @@ def rebuild_stage_fees_from_history(spark: SparkSession, root: str, target: str
     return publish_and_read(spark, rebuild_from_history(raw, dim), target, "stage_outlet_fees")
 
 
-def replay_source(raw: DataFrame, dim: DataFrame, first_day: dt.date | None = None,
-                  last_day: dt.date | None = None) -> DataFrame:
+def replay_source(raw: DataFrame, dim: DataFrame | None, first_day: dt.date | None = None,
+                  last_day: dt.date | None = None, lookup: DataFrame | None = None) -> DataFrame:
     """Per key, what a night-by-night replay of load days needs.
 
     For the valid rows loaded on days in ``[first_day, last_day]``: the first
@@ -292,7 +302,7 @@ def replay_source(raw: DataFrame, dim: DataFrame, first_day: dt.date | None = No
         F.to_date(F.min(LOAD_TIME)).alias("first_day"),
         F.to_date(F.max(LOAD_TIME)).alias("last_day"),
     ).select(*FEE_KEYS, F.col("__w.v").alias("fee_value"), "first_day", "last_day")
-    return with_dimension_categories(per_key, dim)
+    return with_dimension_categories(per_key, dim, lookup)
 
 
 def apply_replay(stage: DataFrame, source: DataFrame) -> DataFrame:
@@ -339,7 +349,7 @@ def apply_replay(stage: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
-def __next_midnight(day: Column) -> Column:
+def _next_midnight(day: Column) -> Column:
     return F.date_add(day, 1).cast("timestamp_ntz")
 
 
