@@ -164,8 +164,12 @@ def statements_to_text(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def write_statement_texts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the ``documents`` table's texts as files grouped by source and read them back."""
-    docs = load(spark, root, "documents").select("doc_id", "source", "text")
+    """Write the ``documents`` table's texts as files grouped by source and read them back.
+
+    A document without text (NULL) has nothing to write: a text file cannot
+    tell NULL from empty text, so such documents get no file.
+    """
+    docs = load(spark, root, "documents").where(F.col("text").isNotNull()).select("doc_id", "source", "text")
     out = out or scratch_path(spark, "document_texts")
     write_texts(docs, out)
     return read_texts(spark, out).select("source", "text")

@@ -1,2 +1,2 @@
--- Documents' texts by source.
-SELECT source, text FROM documents
+-- Documents' texts by source; documents without text have no file.
+SELECT source, text FROM documents WHERE text IS NOT NULL
