@@ -32,6 +32,7 @@ def propagate_levels(
     rows that were NULL. ``rounds=None`` continues until a round labels
     nothing; cycles end because labelled rows leave the candidates.
     """
+    nodes = materialize(nodes)
     remaining = materialize(nodes.where(F.col(label_col).isNull()).select(id_col))
     frontier = nodes.where(F.col(label_col) == first_level).select(parent_col)
     levels: DataFrame | None = None

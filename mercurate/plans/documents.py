@@ -134,11 +134,12 @@ def write_texts(df: DataFrame, path: str, text_col: str = "text", by: str = "sou
 
     The text writer ends each record with a newline; :func:`read_texts`
     removes exactly that one character again, so texts with line breaks come
-    back whole and byte-exact.
+    back whole and byte-exact. Each document sits in one input partition,
+    so the write needs no shuffle and a source with many documents is
+    written by many tasks.
     """
     (
         df.select(F.col(text_col).alias("value"), F.col(by), F.col(key))
-        .repartition(F.col(by))
         .write.mode("errorifexists")
         .partitionBy(by, key)
         .text(path)

@@ -10,6 +10,7 @@ hidden non-empty files are read by executors with Arrow's file systems.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -46,24 +47,34 @@ def _read_with_arrow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.assign(content=contents)
 
 
+def _same_form(path: str) -> str:
+    """``file:///x`` and ``file:/x`` name the same local file."""
+    return re.sub(r"^file:/+", "file:/", path)
+
+
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    """All files under ``root`` with their exact bytes."""
-    root_uri = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs, _ = _fs(spark, root)
-    prefix = fs.makeQualified(root_uri).toString().rstrip("/") + "/"
-    listing = list_files(spark, root)
-    listed = spark.createDataFrame(listing, "path string, length bigint")
+    """All files under ``root`` with their exact bytes.
+
+    Ordinary files are listed and read by ``binaryFile`` in the JVM. Only
+    the files it skips (empty or hidden names), found by comparing a
+    Hadoop listing with the source's own file index, pass through the
+    Spark driver as paths; hidden non-empty ones are then read by tasks.
+    """
+    fs, jroot = _fs(spark, root)
+    prefix = fs.makeQualified(jroot).toString().rstrip("/") + "/"
     visible = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        .select("path", "content")
-    )
-    joined = listed.join(visible, "path", "left")
-    found = joined.where(F.col("content").isNotNull() | (F.col("length") == 0)).select(
-        "path", "length", F.coalesce("content", F.lit(b"").cast("binary")).alias("content")
+        .select("path", "length", "content")
+        .where(F.col("length") > 0)
     )
-    hidden = joined.where(F.col("content").isNull() & (F.col("length") > 0)).select("path", "length")
-    hidden_read = hidden.mapInPandas(_read_with_arrow, "path string, length bigint, content binary")
-    both = found.unionByName(hidden_read)
+    indexed = {_same_form(p) for p in visible.inputFiles()}
+    skipped = [(p, n) for p, n in list_files(spark, root) if n == 0 or _same_form(p) not in indexed]
+    both = visible
+    if skipped:
+        listed = spark.createDataFrame(skipped, "path string, length bigint")
+        empty = listed.where(F.col("length") == 0).select("path", "length", F.lit(b"").cast("binary").alias("content"))
+        hidden = listed.where(F.col("length") > 0).mapInPandas(_read_with_arrow, "path string, length bigint, content binary")
+        both = visible.unionByName(empty).unionByName(hidden)
     return both.select(
         "path",
         F.expr(f"substring(path, {len(prefix) + 1})").alias("relative_path"),
