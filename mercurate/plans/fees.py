@@ -540,8 +540,9 @@ def fee_dimension_misses(spark: SparkSession, root: str) -> DataFrame:
 def unknown_fee_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Outlet ids in raw loads that are not accounts today, with row counts.
 
-    Counting before the anti join pre-aggregates each outlet map-side, so a
-    hot outlet is one row per task by the time it meets the accounts.
+    Spark pushes the anti join below the count; with a small account table it
+    is a broadcast join, and with a large one AQE's skew handling splits the
+    rows of a hot outlet across tasks.
     """
     raw, accounts = _inputs(spark, root, "raw_outlet_fees", "account_attributes")
     counts = raw.where(F.col("internal_mid").isNotNull()).groupBy("internal_mid").agg(F.count(F.lit(1)).alias("n_rows"))
