@@ -24,19 +24,16 @@ from mercurate.sources.typed import RAW_FEE_SCHEMA, RAW_MANAGER_SCHEMA, RAW_PL_S
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """A file stream over ``folder``: oldest files first, ``files_per_batch`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .parquet(folder)
-        .withColumn("__file", F.col("_metadata.file_path"))
-    )
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch)).parquet(folder)
 
 
 def _checked(batch: DataFrame, schema: StructType) -> DataFrame:
-    """The batch's rows after checking each of its new files against ``schema``."""
-    files = [r["__file"] for r in batch.select("__file").distinct().collect()]
-    check_files(batch.sparkSession, files, schema)
-    return batch.drop("__file")
+    """The batch after checking each of its new files against ``schema``.
+
+    A micro-batch knows its files, so the check reads only their footers.
+    """
+    check_files(batch.sparkSession, batch.inputFiles(), schema)
+    return batch
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool) -> None:
@@ -225,11 +222,7 @@ def stream_outlet_fee_loads(spark: SparkSession, landing: str, dim: DataFrame, i
     lookup = fees.category_lookup(materialize(dim))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            apply_fee_day(_checked(rows, RAW_FEE_SCHEMA), lookup, initial_stage, stage)
-        finally:
-            rows.unpersist()
+        apply_fee_day(_checked(batch, RAW_FEE_SCHEMA), lookup, initial_stage, stage)
 
     _run(stream.writeStream.foreachBatch(each), f"{state}/checkpoint", trigger_once)
     return scan_table(spark, stage) if table_exists(spark, stage) else initial_stage

@@ -71,3 +71,16 @@ def test_manager_stream_keeps_newest_row_per_id_after_restart(spark, tmp_path):
     land(spark, landing, "m2", [("k", "late", "y", t(2024, 1, 1), None), ("j", None, "z", None, "err")], RAW_MANAGER_SCHEMA, 2)
     got = sorted(tuple(r) for r in jobs.stream_manager_changes(spark, landing, state).collect())
     assert got == [("j", None, "z", None), ("k", "new", "x", t(2024, 5, 1))]
+
+
+def test_landed_file_missing_a_column_fails_the_stream(spark, tmp_path):
+    import pytest
+
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    rows = [("k", "n", "t", dt.datetime(2024, 5, 1), None)]
+    spark.createDataFrame(rows, RAW_MANAGER_SCHEMA).drop("team").coalesce(1).write.parquet(landing + "/_tmp")
+    part = next(f for f in os.listdir(landing + "/_tmp") if f.endswith(".parquet"))
+    os.rename(os.path.join(landing, "_tmp", part), os.path.join(landing, "m1.parquet"))
+    with pytest.raises(Exception, match="missing column team"):
+        jobs.stream_manager_changes(spark, landing, str(tmp_path / "state"))
