@@ -24,16 +24,22 @@ from mercurate.sources.typed import RAW_FEE_SCHEMA, RAW_MANAGER_SCHEMA, RAW_PL_S
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """A file stream over ``folder``: oldest files first, ``files_per_batch`` per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch)).parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", str(files_per_batch))
+        .parquet(folder)
+        .withColumn("__file", F.col("_metadata.file_path"))
+    )
 
 
 def _checked(batch: DataFrame, schema: StructType) -> DataFrame:
-    """The batch after checking each of its new files against ``schema``.
+    """The batch's rows after checking each of its files against ``schema``.
 
-    A micro-batch knows its files, so the check reads only their footers.
+    Only the footers of the batch's own files are read for the check.
     """
-    check_files(batch.sparkSession, batch.inputFiles(), schema)
-    return batch
+    files = [r["__file"] for r in batch.select("__file").distinct().collect()]
+    check_files(batch.sparkSession, files, schema)
+    return batch.drop("__file")
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool) -> None:
