@@ -46,12 +46,22 @@ def on_day(ts: str, day: dt.date) -> Column:
     return (F.col(ts) >= lo) & (F.col(ts) < hi)
 
 
-def latest_batch(df: DataFrame, ts: str) -> DataFrame:
+def latest_batch(df: DataFrame, ts: str, day_col: str | None = None) -> DataFrame:
     """Rows loaded on the newest load day of the whole table.
 
     The day is taken over all rows before any other filter, so a day that
     holds only unusable rows still wins. No rows when no time is set.
+
+    Without ``day_col`` the filter is a range on ``ts``, which parquet uses
+    to skip row groups. When the table is partitioned by a load-day column,
+    pass it as ``day_col``: the newest day then comes from that column and
+    the filter prunes whole partitions. It must equal ``to_date(ts)``.
     """
+    if day_col is not None:
+        day = global_max(df.where(F.col(ts).isNotNull()), day_col)
+        if day is None:
+            return df.limit(0)
+        return df.where((F.col(day_col) == F.lit(day)) & on_day(ts, day))
     day = latest_load_day(df, ts)
     if day is None:
         return df.limit(0)

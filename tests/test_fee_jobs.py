@@ -91,3 +91,13 @@ def test_quarantine_writes_two_folders(spark, small, tmp_path):
     assert statuses == {"valid", "rejected"}
     rejected = out.where("status = 'rejected'")
     assert rejected.where(F.size("reasons") == 0).count() == 0
+
+
+def test_latest_batch_with_a_load_day_partition(spark, small, tmp_path):
+    from mercurate.operators.filters import latest_batch
+
+    raw = load(spark, small, "raw_outlet_fees")
+    raw.withColumn("load_day", F.to_date(fees.LOAD_TIME)).write.partitionBy("load_day").parquet(str(tmp_path / "p"))
+    parted = spark.read.parquet(str(tmp_path / "p"))
+    by_partition = latest_batch(parted, fees.LOAD_TIME, day_col="load_day").drop("load_day")
+    assert_same_rows(by_partition, latest_batch(raw, fees.LOAD_TIME).collect())
