@@ -305,7 +305,7 @@ def replay_source(raw: DataFrame, dim: DataFrame | None, first_day: dt.date | No
     return with_dimension_categories(per_key, dim, lookup)
 
 
-def apply_replay(stage: DataFrame, source: DataFrame) -> DataFrame:
+def apply_replay(stage: DataFrame, source: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Stage state after loading each day of ``source`` in order, each at midnight after it.
 
     Equivalent to running :func:`merge_fee_load` once per day:
@@ -317,9 +317,14 @@ def apply_replay(stage: DataFrame, source: DataFrame) -> DataFrame:
     * a key is inserted once, on its first day, when no stage row matches
       then; the inserted row matches every later day, so it ends with
       ``insert_timestamp = first_day + 1`` and the last day's values.
+
+    A source with a proven row bound (one day, a few days) is broadcast, so
+    the stage table is scanned but never shuffled; a whole-history source
+    is joined by shuffling both sides. Callers should checkpoint ``source``.
     """
+    src_b, small = broadcast_if_bounded(source, broadcast_rows)
     st = stage.select(*STAGE_FEE_COLUMNS).alias("t")
-    src = source.alias("s")
+    src = src_b.alias("s")
     keys_on = (t("internal_mid") == s("internal_mid")) & (t("period") == s("period")) & (t("fee_id") == s("fee_id"))
     insert_day = F.to_date(t("insert_timestamp"))
 
@@ -334,12 +339,17 @@ def apply_replay(stage: DataFrame, source: DataFrame) -> DataFrame:
     )
     blockers = stage.select(*FEE_KEYS, F.to_date("insert_timestamp").alias("insert_day")).where(
         F.col("insert_day").isNotNull()
-    ).alias("t")
+    ).alias("b")
+    first_days = source.select(*FEE_KEYS, "first_day")
+    first_days = (F.broadcast(first_days) if small else first_days).alias("s")
     blocked_on = (
-        (F.col("t.internal_mid") == s("internal_mid")) & (F.col("t.period") == s("period"))
-        & (F.col("t.fee_id") == s("fee_id")) & (F.col("t.insert_day") <= F.date_add(s("first_day"), 1))
+        (F.col("b.internal_mid") == s("internal_mid")) & (F.col("b.period") == s("period"))
+        & (F.col("b.fee_id") == s("fee_id")) & (F.col("b.insert_day") <= F.date_add(s("first_day"), 1))
     )
-    inserted = src.join(blockers, blocked_on, "left_anti").select(
+    blocked = blockers.join(first_days, blocked_on, "left_semi").select(*FEE_KEYS).distinct()
+    if small:
+        blocked = F.broadcast(blocked)
+    inserted = source.join(blocked, FEE_KEYS, "left_anti").select(
         *FEE_KEYS, "fee_value", *CATEGORY_COLUMNS,
         _next_midnight(F.col("first_day")).alias("insert_timestamp"),
         _next_midnight(F.col("last_day")).alias("update_timestamp"),

@@ -216,7 +216,7 @@ def apply_fee_day(batch: DataFrame, lookup: DataFrame, initial_stage: DataFrame,
     """
     spark = batch.sparkSession
     current = scan_table(spark, stage) if table_exists(spark, stage) else initial_stage
-    source = fees.replay_source(batch, None, lookup=lookup)
+    source = materialize(fees.replay_source(batch, None, lookup=lookup))
     publish(fees.apply_replay(current, source), stage)
 
 
