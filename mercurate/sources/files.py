@@ -17,14 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercurate.sources.tables import _fs
+from mercurate.sources.tables import hadoop_fs
 
 FILE_SCHEMA = "path string, relative_path string, length bigint, content binary"
 
 
 def list_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     """Every file under ``root`` (recursive, hidden and empty ones included)."""
-    fs, jpath = _fs(spark, root)
+    fs, jpath = hadoop_fs(spark, root)
     found = []
     it = fs.listFiles(jpath, True)
     while it.hasNext():
@@ -60,7 +60,7 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
     Hadoop listing with the source's own file index, pass through the
     Spark driver as paths; hidden non-empty ones are then read by tasks.
     """
-    fs, jroot = _fs(spark, root)
+    fs, jroot = hadoop_fs(spark, root)
     prefix = fs.makeQualified(jroot).toString().rstrip("/") + "/"
     visible = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)

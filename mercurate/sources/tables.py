@@ -31,24 +31,25 @@ COMMIT_MARKER = "_COMMITTED"
 # --------------------------------------------------------------------------
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` serving ``path``, and the path as a Hadoop ``Path``."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly under ``folder``."""
-    fs, jpath = _fs(spark, folder)
+    fs, jpath = hadoop_fs(spark, folder)
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def _committed_versions(spark: SparkSession, table: str) -> list[str]:
-    fs, jpath = _fs(spark, table)
+    fs, jpath = hadoop_fs(spark, table)
     if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
         return []
     names = []
@@ -125,7 +126,7 @@ def align_to(df: DataFrame, schema: StructType, fill_missing: bool = True) -> Da
 
 
 def _next_version_name(spark: SparkSession, table: str) -> str:
-    fs, jpath = _fs(spark, table)
+    fs, jpath = hadoop_fs(spark, table)
     highest = 0
     if fs.exists(jpath):
         for status in fs.listStatus(jpath):
@@ -148,7 +149,7 @@ def publish(df: DataFrame, table: str, *, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    fs, _ = _fs(spark, version)
+    fs, _ = hadoop_fs(spark, version)
     marker = spark._jvm.org.apache.hadoop.fs.Path(version, COMMIT_MARKER)
     fs.create(marker, False).close()
     return version

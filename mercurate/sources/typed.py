@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
-from mercurate.sources.tables import _fs
+from mercurate.sources.tables import hadoop_fs
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -51,7 +51,7 @@ class SchemaMismatch(ValueError):
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Data files under ``path`` (a file or folder), hidden names excluded."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if fs.getFileStatus(jpath).isFile():
         return [fs.makeQualified(jpath).toString()]
     found = []
