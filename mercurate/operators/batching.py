@@ -2,17 +2,17 @@
 
 A ``row_number()`` over an unpartitioned window sends every row to one task.
 Instead the rows are range-partitioned and sorted by the order columns, each
-partition counts its rows, and a running sum over those counts (one row per
-partition, a tiny table) gives each partition its starting offset. A row's
-position is its partition's offset plus its index inside the partition,
-which ``monotonically_increasing_id`` already carries in its low 33 bits.
+partition counts its rows, and a running sum over those counts (one number
+per partition, never per row) gives each partition its starting offset. A
+row's position is its partition's offset plus its index inside the
+partition, which ``monotonically_increasing_id`` carries in its low 33 bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercurate.operators.sizing import materialize
@@ -35,11 +35,12 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], out: str = "position"
             F.col("__mid").bitwiseAND(F.lit(_LOW_BITS)).alias("__idx"),
         )
     )
-    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    ).fillna(0, subset=["__off"])
+    counts = sorted((r["__part"], r["__n"]) for r in tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).collect())
+    starts, running = [], 0
+    for part, n in counts:
+        starts.append((part, running))
+        running += n
+    offsets = df.sparkSession.createDataFrame(starts or [(0, 0)], "__part long, __off long")
     return tagged.join(F.broadcast(offsets), "__part").select(
         *df.columns, (F.col("__off") + F.col("__idx")).alias(out)
     )

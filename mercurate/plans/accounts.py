@@ -23,7 +23,7 @@ from mercurate.operators.joins import mark_members, reconcile_snapshots
 from mercurate.operators.merge import merge_into, s, t
 from mercurate.plans.common import DEFAULT_RUN_TIME, date_lit, publish_and_read, ts_lit
 from mercurate.session import scratch_path
-from mercurate.sources.tables import load, path_exists, publish, scan_table
+from mercurate.sources.tables import load, path_exists, publish
 from mercurate.sources.queries import scan_query
 
 HIERARCHY_COLUMNS = ["parent_internal_mid", "merchant_internal_mid", "account_type"]
