@@ -1,19 +1,60 @@
-"""Size checks that guard broadcast joins.
+"""Size checks that guard broadcast joins, and lineage cuts.
 
 A side is broadcast only after its row count is proven to be under a bound.
 The count stops after ``max_rows + 1`` rows, so checking a large input costs
 at most a bounded scan, and beyond the bound the caller falls back to a
-shuffle join.
+shuffle join. By default the bound follows the session's
+``spark.sql.autoBroadcastJoinThreshold`` (bytes) divided by an estimate of
+the row width, so the same setting governs Spark's own broadcast choices
+and ours.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Fallback broadcast threshold when the session does not set one (Spark's default).
+DEFAULT_THRESHOLD_BYTES = 10 * 1024 * 1024
+
+#: ``None`` asks :func:`broadcast_if_bounded` to derive the bound from the session.
+DEFAULT_BROADCAST_ROWS: int | None = None
+
+_UNITS = {"": 1, "b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
+
+
+def _bytes(text: str) -> int:
+    m = re.fullmatch(r"\s*(-?\d+)\s*([a-zA-Z]*)\s*", text)
+    if not m:
+        return DEFAULT_THRESHOLD_BYTES
+    return int(m.group(1)) * _UNITS.get(m.group(2).lower(), 1)
+
+
+def _width(dtype: T.DataType) -> int:
+    """Rough bytes per value, after Spark's default sizes."""
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 20
+    if isinstance(dtype, T.StructType):
+        return sum(_width(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, (T.ArrayType, T.MapType)):
+        return 100
+    if isinstance(dtype, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType)):
+        return 4
+    return 8
+
 
-#: Default row bound for a broadcast side. At a few hundred bytes a row this
-#: stays well under executor memory and Spark's 8 GB broadcast limit.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+def row_bound(df: DataFrame) -> int:
+    """Rows of ``df`` that fit the session's broadcast threshold (0 if broadcasts are off)."""
+    threshold = _bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", str(DEFAULT_THRESHOLD_BYTES)))
+    if threshold <= 0:
+        return 0
+    width = 16 + sum(_width(f.dataType) for f in df.schema.fields)
+    return max(threshold // width, 0)
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -21,25 +62,30 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def broadcast_if_bounded(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Return ``(df with a broadcast hint, True)`` if it is provably small.
 
     Otherwise ``(df, False)``: the join planner then shuffles both sides.
-    Callers should materialise an expensive ``df`` (``checkpoint``) first so
-    the count and the join do not compute it twice.
+    ``max_rows=None`` derives the bound from the session; ``0`` never
+    broadcasts. Callers should materialise an expensive ``df`` first so the
+    count and the join do not compute it twice.
     """
-    if max_rows > 0 and has_at_most(df, max_rows):
+    bound = row_bound(df) if max_rows is None else max_rows
+    if bound > 0 and has_at_most(df, bound):
         return F.broadcast(df), True
     return df, False
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the session's checkpoint folder.
+    """Cut lineage by writing ``df`` as parquet under the session's checkpoint folder.
 
-    Reliable checkpoints live on the shared ``spark.checkpoint.dir`` and
-    survive the loss of the executors that computed them.
+    The folder is ``spark.checkpoint.dir`` (shared storage on a cluster), so
+    the data survives the loss of the executors that computed it; reading
+    it back starts a fresh plan with file statistics for the optimizer.
     """
-    from mercurate.session import checkpoint_root
+    from mercurate.session import scratch_path
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "cut")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
