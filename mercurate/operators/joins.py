@@ -91,6 +91,27 @@ def mark_members(
     return joined.withColumn(out, F.coalesce(F.col("__is_member"), F.lit(False))).drop("__member", "__is_member")
 
 
+def bridge_flag(
+    df: DataFrame,
+    bridge: DataFrame,
+    members: DataFrame,
+    on: str,
+    via: str,
+    member_column: str,
+    out: str,
+) -> DataFrame:
+    """Flag rows whose ``on`` id, translated through ``bridge`` to ``via``, is a member.
+
+    Reduced to one flag per row of ``df``: TRUE when any bridge path hits,
+    else FALSE, never NULL; repeated bridge rows or members add no rows.
+    """
+    hits = (
+        mark_members(bridge.select(on, via), via, members, member_column, "__bridge_hit")
+        .where(F.col("__bridge_hit")).select(F.col(on).alias("__bridge_id")).distinct()
+    )
+    return mark_members(df, on, hits, "__bridge_id", out)
+
+
 def split_by_key(
     incoming: DataFrame, target: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

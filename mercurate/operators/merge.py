@@ -93,7 +93,7 @@ def merge_into(
     do_update = matched & guard if guard is not None else matched
     conflict_msg = "merge: several source rows match one target row"
 
-    def target_row(df_cols_from_target: bool = True) -> list[Column]:
+    def target_row() -> list[Column]:
         cols = []
         for i, c in enumerate(target_cols):
             value = t(c)
@@ -138,3 +138,40 @@ def merge_into(
     for c, kept_col, new_col in zip(target_cols, target_row(), inserted_row()):
         merged_cols.append(F.when(target_present, kept_col).otherwise(new_col).alias(c))
     return joined.select(*merged_cols)
+
+
+def first_and_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Per key, the whole first and last row by ``order_by`` (NULLs first) as ``__first``/``__last`` structs."""
+    rest = [c for c in rows.columns if c not in keys]
+    packed = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order_by)], *[F.col(c) for c in rest])
+    return rows.groupBy(*keys).agg(F.min(packed).alias("__first"), F.max(packed).alias("__last"))
+
+
+def upsert_on_duplicate(
+    target: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    update_cols: Sequence[str],
+    order_by: Sequence[str],
+) -> DataFrame:
+    """Apply ``rows`` in ``order_by`` order as insert-or-update-on-duplicate statements.
+
+    A new key is inserted from its first row, then each later row of the key
+    sets only ``update_cols``; so update columns end with the key's last row
+    and the others keep the first row's values. Keys already in ``target``
+    get the last row's ``update_cols``. Computed with two aggregates per key
+    (no ordered replay), then one merge.
+    """
+    per_key = first_and_last(rows, keys, order_by)
+    cols = [c for c in target.columns]
+    source = per_key.select(
+        *keys,
+        *[(F.col(f"__last.`{c}`") if c in update_cols else F.col(f"__first.`{c}`")).alias(c)
+          for c in cols if c not in keys],
+    )
+    return merge_into(
+        target, source, list(keys),
+        update={c: s(c) for c in update_cols},
+        insert={c: s(c) for c in cols},
+        check_unique=False,  # one source row per key
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mercurate.functions.rules import leading_digits_valid, prefix_flag, role_label
 from mercurate.operators.hierarchy import cycle_members, propagate_levels, resolve_tops
-from mercurate.operators.joins import mark_members, reconcile_snapshots
+from mercurate.operators.joins import bridge_flag, mark_members, reconcile_snapshots
 from mercurate.operators.merge import merge_into, s, t
 from mercurate.plans.common import DEFAULT_RUN_TIME, date_lit, publish_and_read, ts_lit
 from mercurate.session import scratch_path
@@ -297,8 +297,10 @@ def flag_listed_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def tariff_flags(tariffs: DataFrame, accounts: DataFrame, listed: DataFrame) -> DataFrame:
     """Each tariff row's flag recomputed from the list; the stored value is ignored."""
-    hits = listed_flags(accounts, listed).where("listed").select(F.col("internal_mid").alias("__mid")).distinct()
-    return mark_members(tariffs.select("internal_mid"), "internal_mid", hits, "__mid", "pricing_tariff_paydit")
+    return bridge_flag(
+        tariffs.select("internal_mid"), accounts, listed,
+        on="internal_mid", via="external_mid", member_column="external_mid", out="pricing_tariff_paydit",
+    )
 
 
 def refresh_paydit_tariff_flags(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
