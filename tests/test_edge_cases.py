@@ -70,3 +70,23 @@ def test_clean_tables_and_other_prefixes_give_no_report_row(spark, tmp_path):
     rows = reports.validation_error_report(spark, str(tmp_path), now=t(2024, 7, 1), report_table=str(tmp_path / "report")).collect()
     assert [(r["table_name"], r["value"], r["meta_validation_errors"]) for r in rows] == [
         ("raw_dirty", "(b, 2024-01-01 00:00:00.000000, bad) | (c, NULL, worse)", "bad")]
+
+
+def test_bridge_flag_is_one_row_per_account_and_never_null(spark):
+    from mercurate.operators.joins import bridge_flag
+
+    df = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    bridge = spark.createDataFrame([("a", "X1"), ("a", "X2"), ("b", None)], "id string, ext string")
+    members = spark.createDataFrame([("X1",), ("X1",), ("X2 ",)], "ext string")
+    got = sorted(tuple(r) for r in bridge_flag(df, bridge, members, "id", "ext", "ext", "listed").collect())
+    assert got == [("a", True), ("b", False), ("c", False)]
+
+
+def test_upsert_on_duplicate_updates_only_listed_columns(spark):
+    from mercurate.operators.merge import upsert_on_duplicate
+
+    target = spark.createDataFrame([("old", "a0", "x0")], "k string, a string, b string")
+    rows = spark.createDataFrame([("k", "a", "x", 1), ("k", "b", "y", 2), ("old", "a1", "x1", 1)],
+                                 "k string, a string, b string, seq int")
+    got = sorted(tuple(r) for r in upsert_on_duplicate(target, rows, ["k"], ["a"], ["seq"]).collect())
+    assert got == [("k", "b", "x"), ("old", "a1", "x0")]
