@@ -45,7 +45,9 @@ def propagate_levels(
         level += 1
         step = new.select(F.col(id_col).alias("__lid"), F.lit(level).alias("__level"))
         levels = step if levels is None else levels.unionByName(step)
-        remaining = materialize(remaining.join(new, id_col, "left_anti"))
+        remaining = remaining.join(new, id_col, "left_anti")
+        if level % 4 == 0:
+            remaining = materialize(remaining)
         frontier = nodes.join(new, id_col, "left_semi").select(parent_col)
     if levels is None:
         return nodes
@@ -102,9 +104,10 @@ def resolve_tops(edges: DataFrame, id_col: str, parent_col: str) -> tuple[DataFr
         newly = stepped.where("done")
         if newly.isEmpty():
             break
-        resolved = materialize(resolved.unionByName(newly))
-        active = materialize(stepped.where(~F.col("done")))
-        state = materialize(resolved.unionByName(active))
+        # Unions of materialised pieces: each round adds one scan, not a recomputation.
+        resolved = resolved.unionByName(newly)
+        active = stepped.where(~F.col("done"))
+        state = resolved.unionByName(active)
     tops = resolved.select("id", F.col("ptr").alias("top"), F.col("dist").alias("depth"))
     return tops, active.select("id", "ptr")
 

@@ -11,9 +11,11 @@ through ``mapInPandas``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ from mercurate.session import scratch_path
 from mercurate.sources.files import scan_files
 from mercurate.sources.tables import load
 
+# Functions of this module run inside Python tasks; shipping them by value
+# means executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAGE_BREAK = "\x0c"
 UNDECODABLE = "undecodable"
 PAGE_SCHEMA = "path string, page_no int, text string, error string"

@@ -11,14 +11,20 @@ hidden non-empty files are read by executors with Arrow's file systems.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercurate.sources.tables import hadoop_fs
 
+# Functions of this module run inside Python tasks; shipping them by value
+# means executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FILE_SCHEMA = "path string, relative_path string, length bigint, content binary"
 
 
