@@ -386,14 +386,23 @@ def backfill_fee_loads(spark: SparkSession, raw: DataFrame, dim: DataFrame, stag
         state = scan_table(spark, target)
     else:
         state = stage
-    days = [d for d in load_days(raw) if done is None or d > done]
-    step = days_per_commit or max(len(days), 1)
-    for i in range(0, len(days), step):
-        chunk = days[i:i + step]
-        source = materialize(replay_source(raw, dim, chunk[0], chunk[-1]))
-        publish(apply_replay(state, source), target)
-        publish(spark.createDataFrame([(chunk[-1],)], "last_completed_day date"), progress)
-        state = scan_table(spark, target)
+    if days_per_commit is None:
+        # One merge for all remaining days: the source itself tells the last day.
+        first = done + dt.timedelta(days=1) if done is not None else None
+        source = materialize(replay_source(raw, dim, first))
+        last = source.agg(F.max("last_day")).first()[0]
+        days = [last] if last is not None else []
+        if last is not None:
+            publish(apply_replay(state, source), target)
+            publish(spark.createDataFrame([(last,)], "last_completed_day date"), progress)
+    else:
+        days = [d for d in load_days(raw) if done is None or d > done]
+        for i in range(0, len(days), days_per_commit):
+            chunk = days[i:i + days_per_commit]
+            source = materialize(replay_source(raw, dim, chunk[0], chunk[-1]))
+            publish(apply_replay(state, source), target)
+            publish(spark.createDataFrame([(chunk[-1],)], "last_completed_day date"), progress)
+            state = scan_table(spark, target)
     if not days and not table_exists(spark, target):
         publish(state.select(*STAGE_FEE_COLUMNS), target)
     return scan_table(spark, target)

@@ -101,3 +101,13 @@ def test_latest_batch_with_a_load_day_partition(spark, small, tmp_path):
     parted = spark.read.parquet(str(tmp_path / "p"))
     by_partition = latest_batch(parted, fees.LOAD_TIME, day_col="load_day").drop("load_day")
     assert_same_rows(by_partition, latest_batch(raw, fees.LOAD_TIME).collect())
+
+
+def test_backfill_resumed_in_one_merge_matches(spark, small, tmp_path):
+    raw, dim, stage = (load(spark, small, n) for n in ("raw_outlet_fees", "fee_categories", "stage_outlet_fees"))
+    target = str(tmp_path / "stage")
+    days = fees.load_days(raw)
+    first_part = raw.where(F.to_date(fees.LOAD_TIME) <= F.lit(days[40]))
+    fees.backfill_fee_loads(spark, first_part, dim, stage, target)
+    resumed = fees.backfill_fee_loads(spark, raw, dim, stage, target)
+    assert_same_rows(resumed, fees.backfill_outlet_fee_loads(spark, small, days_per_commit=60).collect())
