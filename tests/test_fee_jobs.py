@@ -3,6 +3,7 @@
 import datetime as dt
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from mercurate.operators.filters import on_day
@@ -53,7 +54,9 @@ def test_daily_refresh_is_load_then_refresh(spark, small, tmp_path):
     assert_same_rows(fees.daily_fee_refresh(spark, small), fees.refresh_categories(loaded, dim).collect())
 
 
-def test_profile_counts_exact_and_outlets_within_five_percent(spark, medium):
+@pytest.mark.parametrize("tables", ["medium", "odd"])
+def test_profile_counts_exact_and_outlets_within_five_percent(spark, tables, request):
+    medium = request.getfixturevalue(tables)
     got = {r["load_day"]: r for r in fees.profile_fee_loads_approx(spark, medium).collect()}
     exact = duckdb.sql(
         f"""SELECT CAST(meta_insert_timestamp AS DATE), COUNT(*), COUNT(meta_validation_errors),
@@ -67,7 +70,9 @@ def test_profile_counts_exact_and_outlets_within_five_percent(spark, medium):
         assert abs(row["approx_outlets"] - outlets) <= 0.05 * outlets
 
 
-def test_quantiles_have_ranks_within_one_percent(spark, medium):
+@pytest.mark.parametrize("tables", ["medium", "odd"])
+def test_quantiles_have_ranks_within_one_percent(spark, tables, request):
+    medium = request.getfixturevalue(tables)
     got = {r["fee_id"]: r for r in fees.approx_fee_value_quantiles(spark, medium).collect()}
     values = duckdb.sql(
         f"""SELECT fee_id, list(fee_value ORDER BY fee_value) FROM '{medium}/raw_outlet_fees.parquet'
