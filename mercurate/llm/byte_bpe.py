@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from mercurate.llm.common import chunk_number, stored_chunks
+from mercurate.llm.common import chunk_number, chunked, stored_chunks
 
 #: How texts are cut into pre-tokens, each encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Token ids handed to Spark at once.
-BATCH_IDS = 1 << 22
+BATCH_IDS = 1 << 20
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -70,18 +70,19 @@ def _chunks(documents: DataFrame, id_col: str, text_col: str, pattern: str, shar
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = splitter(pattern).findall
-        for batch in batches:
+        for batch in chunked(batches, "text"):
             numbers, used = _Numbers(), []
             for text in batch["text"]:
                 used.append(np.fromiter(map(numbers.__getitem__, find(text.as_py() or "")), np.uint32))
             words = [w.encode() for w in numbers]
-            dealt = [(zlib.crc32(w) % shares, w) for w in words]
-            order = sorted(range(len(words)), key=dealt.__getitem__)
+            share = np.fromiter((zlib.crc32(w) % shares for w in words), np.int64, len(words))
+            order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+            order = order[np.argsort(share[order], kind="stable")]
             place = np.empty(len(words), np.uint32)
             place[order] = np.arange(len(words), dtype=np.uint32)
             by_share: dict[int, list[bytes]] = {}
-            for i in order:
-                by_share.setdefault(dealt[i][0], []).append(words[i])
+            for s, i in zip(share[order].tolist(), order.tolist()):
+                by_share.setdefault(s, []).append(words[i])
             codes = place[np.concatenate(used)] if len(used) else place
             planes = np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 4).T).tobytes()
             yield pa.RecordBatch.from_arrays([

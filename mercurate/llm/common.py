@@ -17,6 +17,8 @@ from mercurate.session import scratch_path
 
 #: Text bytes a task function gets at once; a longer single text comes alone.
 SLICE_BYTES = 4 << 20
+#: Text bytes of a chunk of documents. Larger chunks repeat fewer words, smaller ones need less memory.
+CHUNK_BYTES = 12 << 20
 
 
 def text_function(start: Callable[[], Callable[[list], list | pa.Array]], returns: str) -> Callable[..., Column]:
@@ -48,14 +50,21 @@ def text_function(start: Callable[[], Callable[[list], list | pa.Array]], return
     return lambda *columns: F.arrow_udf(one if len(columns) == 1 else several, returns)(*columns)
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Cut rows into ranges of about ``SLICE_BYTES`` of text, or one row."""
+def _slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut rows into ranges of about ``limit`` bytes of text, or one row."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // limit
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     return ((a, b) for a, b in zip(edges, edges[1:]) if b > a)
 
 
+def chunked(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches to chunks of about ``limit`` bytes of text in ``column``."""
+    for batch in batches:
+        for first, end in _slices(batch[column], limit):
+            yield batch.slice(first, end - first)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as compact parquet in the shared work folder and read it back.
 
