@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from mercurate.llm.common import chunk_number, stored_chunks, written
+from mercurate.llm.common import chunk_number, chunked, stored_chunks, written
 
 #: Tokens that predict the next one.
 CONTEXT = 4
 #: Pseudo-count of every continuation of a context.
 SMOOTHING = 0.05
 #: Bytes of text whose n-grams are taken at once.
-PIECE = 1 << 22
+PIECE = 1 << 20
 
 
 def ngrams(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -65,8 +65,8 @@ def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_chunks(batches: Iterable[pa.RecordBatch], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-    """One row per batch: its document ids, text sizes and packed texts, and its n-grams with both models' counts."""
-    for batch in batches:
+    """One row per chunk: its document ids, text sizes and packed texts, and its n-grams with both models' counts."""
+    for batch in chunked(batches, "text"):
         texts = [(t.as_py() or "").encode() for t in batch["text"]]
         wanted = batch["wanted"].to_numpy(zero_copy_only=False)
         edges = np.concatenate(([0], np.cumsum([len(t) for t in texts]))).astype(np.int64)
