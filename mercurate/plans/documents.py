@@ -136,7 +136,8 @@ def extract_statement_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_texts(df: DataFrame, path: str, text_col: str = "text", by: str = "source", key: str = "doc_id") -> None:
-    """Write one UTF-8 text file per document, in one folder per ``by`` value.
+    """Write one UTF-8 text file per document, in one folder per ``by`` value,
+    apart from those without text.
 
     The text writer ends each record with a newline; :func:`read_texts`
     removes exactly that one character again, so texts with line breaks come
@@ -145,20 +146,18 @@ def write_texts(df: DataFrame, path: str, text_col: str = "text", by: str = "sou
     written by many tasks.
     """
     (
-        df.select(F.col(text_col).alias("value"), F.col(by), F.col(key))
+        df.select(F.coalesce(text_col, F.lit("")).alias("value"), F.col(text_col).isNotNull().alias("has_text"), F.col(by), F.col(key))
         .write.mode("errorifexists")
-        .partitionBy(by, key)
+        .partitionBy("has_text", by, key)
         .text(path)
     )
 
 
 def read_texts(spark: SparkSession, path: str, by: str = "source", key: str = "doc_id") -> DataFrame:
     """Read texts written by :func:`write_texts`: one row per document file."""
-    raw = spark.read.text(path, wholetext=True)
+    raw = spark.read.schema(f"value string, has_text boolean, `{by}` string, `{key}` bigint").text(path, wholetext=True)
     return raw.select(
-        F.col(by).cast("string").alias(by),
-        F.col(key).cast("bigint").alias(key),
-        F.expr("substring(value, 1, length(value) - 1)").alias("text"),
+        by, key, F.when(F.col("has_text"), F.expr("substring(value, 1, length(value) - 1)")).alias("text"),
     )
 
 
@@ -173,10 +172,10 @@ def statements_to_text(spark: SparkSession, folder: str, out: str | None = None)
 def write_statement_texts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the ``documents`` table's texts as files grouped by source and read them back.
 
-    A document without text (NULL) has nothing to write: a text file cannot
-    tell NULL from empty text, so such documents get no file.
+    A document without text (NULL) gets an empty file in a subfolder of its
+    own, as a text file cannot tell NULL from empty text.
     """
-    docs = load(spark, root, "documents").where(F.col("text").isNotNull()).select("doc_id", "source", "text")
+    docs = load(spark, root, "documents").select("doc_id", "source", "text")
     out = out or scratch_path(spark, "document_texts")
     write_texts(docs, out)
     return read_texts(spark, out).select("source", "text")

@@ -60,7 +60,7 @@ def scalar_strings(spark: SparkSession, root: str) -> DataFrame:
     prev = load(spark, root, "account_attributes_previous")
     accounts = load(spark, root, "account_attributes").select("internal_mid", "settlement_sort_code")
     label = F.col("current_standard_mid_type")
-    level = F.substring(label, 8, 3).try_cast("int")
+    level = F.expr("substring(current_standard_mid_type, 8)").try_cast("int")
     joined = prev.join(accounts, "internal_mid", "left")
     return joined.select(
         "internal_mid", "settlement_sort_code", "account_type", "current_standard_mid_type",
@@ -69,5 +69,6 @@ def scalar_strings(spark: SparkSession, root: str) -> DataFrame:
         F.col("current_standard_mid_type").startswith("Chain_L").alias("is_chain"),
         F.when(label.startswith("Chain_L"), F.concat(F.lit("Chain_L"), (level + 1).cast("string")))
         .alias("next_chain_label"),
-        F.replace(F.lit("account {id} of type {type}"), F.lit("{id}"), F.col("internal_mid")).alias("template"),
+        F.replace(F.replace(F.lit("account {id} of type {type}"), F.lit("{id}"), F.col("internal_mid")), F.lit("{type}"), F.col("account_type"))
+        .alias("template"),
     )

@@ -11,6 +11,7 @@ hidden non-empty files are read by executors with Arrow's file systems.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 import sys
 from collections.abc import Iterator
 
@@ -73,7 +74,7 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
         .select("path", "length", "content")
         .where(F.col("length") > 0)
     )
-    indexed = {_same_form(p) for p in visible.inputFiles()}
+    indexed = {_same_form(unquote(p)) for p in visible.inputFiles()}
     skipped = [(p, n) for p, n in list_files(spark, root) if n == 0 or _same_form(p) not in indexed]
     both = visible
     if skipped:

@@ -48,24 +48,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _committed_versions(spark: SparkSession, table: str) -> list[str]:
+def current_version_path(spark: SparkSession, table: str) -> str | None:
+    """Folder of the newest committed version, or None for a plain table.
+
+    Versions are tried newest first, so old ones cost nothing.
+    """
     fs, jpath = hadoop_fs(spark, table)
     if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
-        return []
-    names = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
-            if fs.exists(marker):
-                names.append(name)
-    return sorted(names)
-
-
-def current_version_path(spark: SparkSession, table: str) -> str | None:
-    """Folder of the newest committed version, or None for a plain table."""
-    versions = _committed_versions(spark, table)
-    return f"{table.rstrip('/')}/{versions[-1]}" if versions else None
+        return None
+    for name in sorted((n for n in list_names(spark, table) if n.startswith(VERSION_PREFIX)), reverse=True):
+        version = f"{table.rstrip('/')}/{name}"
+        if path_exists(spark, f"{version}/{COMMIT_MARKER}"):
+            return version
+    return None
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:

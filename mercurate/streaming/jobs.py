@@ -11,14 +11,17 @@ same tables. State tables are published as versions
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mercurate.functions.render import row_text
+from mercurate.operators.filters import require_not_null
 from mercurate.operators.sizing import materialize
 from mercurate.plans import fees, pl_history
-from mercurate.sources.tables import publish, scan_table, table_exists
+from mercurate.sources.tables import path_exists, publish, scan_table, table_exists
 from mercurate.sources.typed import RAW_FEE_SCHEMA, RAW_MANAGER_SCHEMA, RAW_PL_SCHEMA, check_files
 
 
@@ -199,7 +202,9 @@ def stream_validation_errors(spark: SparkSession, landings: dict[str, tuple[str,
             rejected.writeStream.format("parquet").option("path", f"{error_table}/table_name={name}"),
             f"{state}/checkpoint_{name}", trigger_once,
         )
-    return spark.read.parquet(error_table).select("table_name", "row_text", "meta_validation_errors")
+    # Each folder is read by itself: Spark then follows its commit log, which leaves out files of killed attempts.
+    found = [spark.read.parquet(f"{error_table}/table_name={name}").withColumn("table_name", F.lit(name)) for name in landings]
+    return reduce(DataFrame.unionByName, found).select("table_name", "row_text", "meta_validation_errors")
 
 
 # --------------------------------------------------------------------------
@@ -207,28 +212,31 @@ def stream_validation_errors(spark: SparkSession, landings: dict[str, tuple[str,
 # --------------------------------------------------------------------------
 
 
-def apply_fee_day(batch: DataFrame, lookup: DataFrame, initial_stage: DataFrame, stage: str) -> None:
-    """Load one landing batch (one load day) into the stage table.
-
-    ``lookup`` is the prepared category lookup (:func:`fees.category_lookup`).
-    Replaying a day is harmless: its matched rows get the same values, and
-    its inserted rows now exist and match instead of being inserted again.
-    """
-    spark = batch.sparkSession
-    current = scan_table(spark, stage) if table_exists(spark, stage) else initial_stage
-    source = materialize(fees.replay_source(batch, None, lookup=lookup))
-    publish(fees.apply_replay(current, source), stage)
+def fee_changes(batch: DataFrame) -> DataFrame:
+    """The winning row of each fee key and load day, with its load time and file."""
+    rows = require_not_null(batch, [*fees.FEE_KEYS, fees.LOAD_TIME])
+    best = F.max(F.struct(fees.LOAD_TIME, "fee_value", "meta_file_name")).alias("best")
+    return rows.groupBy(*fees.FEE_KEYS, F.to_date(fees.LOAD_TIME).alias("load_day")).agg(best).select(*fees.FEE_KEYS, "best.*")
 
 
 def stream_outlet_fee_loads(spark: SparkSession, landing: str, dim: DataFrame, initial_stage: DataFrame,
                             state: str, trigger_once: bool = True) -> DataFrame:
-    """Keep the stage fee table upserted as each day's raw fee file lands."""
-    stage = f"{state}/stage_outlet_fees"
+    """Keep the stage fee table upserted as each day's raw fee files land.
+
+    Every micro-batch adds its reduced rows to a change table; the stage table
+    is published once per trigger, from the initial stage and all changes. A
+    day may come in several files, and a batch may be repeated after a stop:
+    winners are chosen over the whole change table, where equal rows count once.
+    """
+    stage, changes = f"{state}/stage_outlet_fees", f"{state}/changes"
     stream = read_landing(spark, landing, RAW_FEE_SCHEMA)
-    lookup = fees.category_lookup(materialize(dim))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_fee_day(_checked(batch, RAW_FEE_SCHEMA), lookup, initial_stage, stage)
+        fee_changes(_checked(batch, RAW_FEE_SCHEMA)).write.mode("append").parquet(changes)
 
     _run(stream.writeStream.foreachBatch(each), f"{state}/checkpoint", trigger_once)
-    return scan_table(spark, stage) if table_exists(spark, stage) else initial_stage
+    if not path_exists(spark, changes):
+        return initial_stage
+    source = materialize(fees.replay_source(spark.read.parquet(changes), dim))
+    publish(fees.apply_replay(initial_stage, source), stage)
+    return scan_table(spark, stage)
