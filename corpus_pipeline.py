@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercurate.llm.byte_bpe import decoded, encode, read_ranks
-from mercurate.llm.common import table, written
+from mercurate.llm.common import bound_batches, table, written
 from mercurate.llm.decontaminate import remove_contamination
 from mercurate.llm.language import in_known_languages
 from mercurate.llm.personal_data import remove_personal_data
@@ -21,28 +21,33 @@ from mercurate.llm.simhash import one_per_group
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
+    bound_batches(spark)
     return in_known_languages(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    bound_batches(spark)
     return one_per_group(docs, shingle_words=4, max_distance=4)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items, and drop documents that consist of them."""
+    bound_batches(spark)
     return remove_contamination(docs, table(spark, sf_dir, "benchmark"), window=10)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder for personal data and for terms that disclose it."""
+    bound_batches(spark)
     return remove_personal_data(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text; ``text`` is what its tokens decode to."""
+    bound_batches(spark)
     ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = encode(docs, ranks)
+    encoded = written(encode(docs, ranks), "tokens")
     return encoded.select(F.col("id").alias("doc_id"), "tokens", decoded("tokens", ranks, spark).cast("string").alias("text"))
 
 

@@ -28,7 +28,7 @@ from mercurate.llm.common import chunk_number, chunked, stored_chunks
 #: How texts are cut into pre-tokens, each encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Token ids handed to Spark at once.
-BATCH_IDS = 1 << 20
+BATCH_IDS = 1 << 18
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -162,17 +162,14 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
 
 def decoded(tokens: str, ranks: dict[bytes, int], spark: SparkSession) -> F.Column:
     """The bytes that the token ids in column ``tokens`` stand for."""
-    size = max(ranks.values(), default=-1) + 1
-    by_id = [b""] * size
+    by_id = np.full(max(ranks.values(), default=-1) + 1, b"", object)
     for token, rank in ranks.items():
         by_id[rank] = token
     shared = spark.sparkContext.broadcast(by_id)
 
     @F.arrow_udf("binary")
     def join_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token_bytes = shared.value.__getitem__
         for batch in batches:
-            yield pa.array([None if row.as_py() is None else b"".join(map(token_bytes, row.values.to_numpy().tolist()))
-                            for row in batch], pa.binary())
+            yield pa.array([b"".join(shared.value[row.values.to_numpy()].tolist()) if row.is_valid else None for row in batch], pa.binary())
 
     return join_bytes(tokens)

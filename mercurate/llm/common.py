@@ -18,7 +18,7 @@ from mercurate.session import scratch_path
 #: Text bytes a task function gets at once; a longer single text comes alone.
 SLICE_BYTES = 4 << 20
 #: Text bytes of a chunk of documents. Larger chunks repeat fewer words, smaller ones need less memory.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def text_function(start: Callable[[], Callable[[list], list | pa.Array]], returns: str) -> Callable[..., Column]:
@@ -40,6 +40,7 @@ def text_function(start: Callable[[], Callable[[list], list | pa.Array]], return
                 done = work(values[0] if len(values) == 1 else list(zip(*values)))
                 parts.append(done.cast(kind) if isinstance(done, pa.Array) else pa.array(done, kind))
             yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+        pa.default_memory_pool().release_unused()
 
     def one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return evaluate(batches)
@@ -63,6 +64,7 @@ def chunked(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_B
     for batch in batches:
         for first, end in _slices(batch[column], limit):
             yield batch.slice(first, end - first)
+    pa.default_memory_pool().release_unused()
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -96,8 +98,18 @@ def chunk_number() -> int:
     return uuid.uuid4().int >> 65
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand rows to Python tasks in batches of ``CHUNK_BYTES`` at most.
+
+    Texts are long, and Spark's own limit would hold several times as much in
+    every task, in the JVM as well as in Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(CHUNK_BYTES))
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The parquet table ``name`` in folder ``root``."""
+    """The parquet table ``name`` in folder ``root``, ready for Python tasks."""
+    bound_batches(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

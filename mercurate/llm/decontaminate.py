@@ -186,9 +186,12 @@ def remove_contamination(documents: DataFrame, items: DataFrame, window: int = 1
     A document goes when more than ``max_coverage`` of its words lie in passages
     of the benchmark; other documents lose those passages and nothing else.
     """
-    name = fresh_name(documents, "passages")
-    found = with_passages(documents, items, window, text_col, item_id_col, item_text_col, name)
-    hit = F.aggregate(f"{name}.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    key, name = fresh_name(documents, "document_key"), fresh_name(documents, "passages")
+    keyed = documents.withColumn(key, F.xxhash64(F.col(text_col)))
+    found = with_passages(keyed.select(key, F.col(text_col).alias("text")), items, window, "text", item_id_col, item_text_col, "found")
+    hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    found = written(found.where(F.size("found.spans") > 0).select(key, F.struct(
+        F.col("found.spans").alias("spans"), (hit > F.lit(max_coverage) * F.col("found.n_words")).alias("covered")).alias(name)).dropDuplicates([key]), "passages")
     cut = text_function(lambda: lambda rows: [cut_passages(t, s) if s else t for t, s in rows], "string")
-    kept = found.where(hit <= F.lit(max_coverage) * F.col(f"{name}.n_words"))
-    return kept.withColumn(text_col, cut(F.col(text_col), F.col(f"{name}.spans"))).drop(name)
+    kept = keyed.join(found, key, "left").where(~F.coalesce(F.col(f"{name}.covered"), F.lit(False)))
+    return kept.withColumn(text_col, cut(F.col(text_col), F.col(f"{name}.spans"))).select(documents.columns)
