@@ -45,9 +45,3 @@ def row_text(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """``(v1, v2, ...)``: the row's values in column order joined by ``', '``."""
     fields = [df.schema[c] for c in (columns or df.columns)]
     return F.concat(F.lit("("), F.concat_ws(", ", *[value_text(f) for f in fields]), F.lit(")"))
-
-
-def row_to_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """The whole row as JSON, NULL fields included."""
-    cols = [F.col(f"`{c}`") for c in (columns or df.columns)]
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

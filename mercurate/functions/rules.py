@@ -47,14 +47,6 @@ def prefix_flag(code: Column | str, prefixes: Sequence[str] = IN_HOUSE_SORT_CODE
     return F.coalesce(code.rlike(f"^[0-9]{{{width}}}") & head.isin(list(prefixes)), F.lit(False))
 
 
-def label_cases(rules: Sequence[tuple[Column, str]]) -> Column:
-    """The label of the first rule whose condition holds, else NULL."""
-    out: Column | None = None
-    for cond, label in rules:
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out if out is not None else F.lit(None).cast("string")
-
-
 def role_label(
     account_type: Column | str,
     account_id: Column | str,

@@ -31,29 +31,6 @@ def smallest_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str
     )
 
 
-def any_value_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse to one row per key, repeatably: the smallest whole row."""
-    rest = [c for c in df.columns if c not in keys]
-    return smallest_row_per_key(df, keys, rest)
-
-
-def max_date_by_key(df: DataFrame, keys: Sequence[str], ts: str, out: str) -> DataFrame:
-    """Latest calendar date of ``ts`` per key."""
-    return df.groupBy(*keys).agg(F.max(F.to_date(F.col(ts))).alias(out))
-
-
 def count_copies(df: DataFrame, out: str = "n_copies") -> DataFrame:
     """One row per distinct row (NULLs equal) with how often it occurs."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(out))
-
-
-def concat_by_key(df: DataFrame, keys: Sequence[str], value: str, sep: str, order_by: str | None = None,
-                  out: str = "joined") -> DataFrame:
-    """Join each group's values into one string, in ``order_by`` order (else by value).
-
-    The group's values meet in one task, so use this for groups of bounded
-    size (the pages of a document, the rows of a small batch).
-    """
-    order = order_by or value
-    pairs = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
-    return df.groupBy(*keys).agg(F.array_join(F.transform(pairs, lambda p: p["v"]), sep).alias(out))

@@ -26,7 +26,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], out: str = "position"
 
     Rows equal in every order column get distinct, adjacent positions.
     """
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     tagged = materialize(
         ranged.withColumn("__mid", F.monotonically_increasing_id()).select(

@@ -66,19 +66,3 @@ def latest_batch(df: DataFrame, ts: str, day_col: str | None = None) -> DataFram
     if day is None:
         return df.limit(0)
     return df.where(on_day(ts, day))
-
-
-def filter_rows(df: DataFrame, *conditions: Column | str) -> DataFrame:
-    """Rows meeting every condition (SQL text or column expressions)."""
-    for cond in conditions:
-        df = df.where(cond)
-    return df
-
-
-def project(df: DataFrame, columns: Sequence[str], rename: dict[str, str] | None = None,
-            null_columns: dict[str, str] | None = None) -> DataFrame:
-    """Select ``columns``, rename some, and add typed NULL columns (name to type)."""
-    rename = rename or {}
-    cols = [F.col(f"`{c}`").alias(rename.get(c, c)) for c in columns]
-    cols += [F.lit(None).cast(dtype).alias(name) for name, dtype in (null_columns or {}).items()]
-    return df.select(*cols)

@@ -112,19 +112,9 @@ def bridge_flag(
     return mark_members(df, on, hits, "__bridge_id", out)
 
 
-def split_by_key(
-    incoming: DataFrame, target: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Route rows by whether their key is already in ``target``: ``(existing, new)``."""
-    target_keys = target.select(*keys).distinct()
-    existing = incoming.join(target_keys, list(keys), "left_semi")
-    new = incoming.join(target_keys, list(keys), "left_anti")
-    return existing, new
-
-
 def route_by_key(incoming: DataFrame, target: DataFrame, keys: Sequence[str], out: str,
                  hit: str = "existing", miss: str = "new") -> DataFrame:
-    """Tag each incoming row with ``hit`` or ``miss`` in one pass (see :func:`split_by_key`)."""
+    """Tag each incoming row with ``hit`` or ``miss`` by whether ``target`` has its key, in one pass."""
     names = [f"__rk{i}" for i in range(len(keys))]
     target_keys = (
         target.select(*[F.col(k).alias(n) for k, n in zip(keys, names)]).distinct().withColumn("__found", F.lit(True))

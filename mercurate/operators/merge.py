@@ -15,7 +15,7 @@ join that produces the *whole next table*; a sink then publishes it
   value on update and are NULL on insert;
 * several source rows matching one target row is an error.
 
-Plan shape. When the source has a proven row bound it is broadcast:
+Plan shape. When the source is measured to be small it is broadcast:
 ``target LEFT JOIN source`` runs map-side, and inserts are
 ``source LEFT ANTI (target keys LEFT SEMI source keys)``, again map-side, so
 the large target is scanned twice (the second time only its key columns) and
@@ -35,6 +35,7 @@ from mercurate.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_boun
 _T_HIT = "__merge_target_row"
 _S_HIT = "__merge_source_row"
 _S_COUNT = "__merge_source_count"
+_SPREAD = "__merge_spread"
 
 
 def t(name: str) -> Column:
@@ -47,6 +48,12 @@ def s(name: str) -> Column:
     return F.col(f"s.`{name}`")
 
 
+def _spread(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """0 for rows that can match; rows with a NULL key cannot, and get a hash that deals them out to all tasks."""
+    missing = F.greatest(F.lit(False), *[F.col(f"`{k}`").isNull() for k in keys])
+    return F.when(missing, F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])).otherwise(F.lit(0).cast("long"))
+
+
 def merge_into(
     target: DataFrame,
     source: DataFrame,
@@ -132,7 +139,9 @@ def merge_into(
         inserted = s_df.join(F.broadcast(hit_keys.alias("h")), miss_on, "left_anti").select(*inserted_row())
         return kept.unionByName(inserted)
 
-    joined = t_df.join(s_df, on, "full_outer")
+    t_df = target.withColumn(_T_HIT, F.lit(True)).withColumn(_SPREAD, _spread(target, [tk for tk, _ in pairs])).alias("t")
+    s_df = src.withColumn(_SPREAD, _spread(source, [sk for _, sk in pairs])).alias("s")
+    joined = t_df.join(s_df, on & (t(_SPREAD) == s(_SPREAD)), "full_outer")
     target_present = F.col(f"t.{_T_HIT}").isNotNull()
     merged_cols = []
     for c, kept_col, new_col in zip(target_cols, target_row(), inserted_row()):
@@ -174,4 +183,5 @@ def upsert_on_duplicate(
         update={c: s(c) for c in update_cols},
         insert={c: s(c) for c in cols},
         check_unique=False,  # one source row per key
+        broadcast_rows=0,  # measuring the source would compute it twice
     )

@@ -1,26 +1,23 @@
 """Size checks that guard broadcast joins, and lineage cuts.
 
-A side is broadcast only after its row count is proven to be under a bound.
-The count stops after ``max_rows + 1`` rows, so checking a large input costs
-at most a bounded scan, and beyond the bound the caller falls back to a
-shuffle join. By default the bound follows the session's
-``spark.sql.autoBroadcastJoinThreshold`` (bytes) divided by an estimate of
-the row width, so the same setting governs Spark's own broadcast choices
-and ours.
+A side is broadcast only after its size in bytes is measured, by one aggregate
+that Spark reduces in every task, and found to be within the session's
+``spark.sql.autoBroadcastJoinThreshold``. Beyond it the caller falls back to a
+shuffle join.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Fallback broadcast threshold when the session does not set one (Spark's default).
 DEFAULT_THRESHOLD_BYTES = 10 * 1024 * 1024
 
-#: ``None`` asks :func:`broadcast_if_bounded` to derive the bound from the session.
+#: ``None`` asks :func:`broadcast_if_bounded` to compare sizes with the session's threshold.
 DEFAULT_BROADCAST_ROWS: int | None = None
 
 _UNITS = {"": 1, "b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
@@ -34,44 +31,38 @@ def _bytes(text: str) -> int:
 
 
 def _width(dtype: T.DataType) -> int:
-    """Rough bytes per value, after Spark's default sizes."""
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return 20
-    if isinstance(dtype, T.StructType):
-        return sum(_width(f.dataType) for f in dtype.fields)
-    if isinstance(dtype, (T.ArrayType, T.MapType)):
-        return 100
-    if isinstance(dtype, (T.BooleanType, T.ByteType)):
-        return 1
-    if isinstance(dtype, (T.IntegerType, T.DateType, T.FloatType)):
-        return 4
-    return 8
-
-
-def row_bound(df: DataFrame) -> int:
-    """Rows of ``df`` that fit the session's broadcast threshold (0 if broadcasts are off)."""
-    threshold = _bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", str(DEFAULT_THRESHOLD_BYTES)))
-    if threshold <= 0:
+    """Bytes per value of a type of fixed width, else 0."""
+    if isinstance(dtype, (T.StringType, T.BinaryType, T.StructType, T.ArrayType, T.MapType)):
         return 0
-    width = 16 + sum(_width(f.dataType) for f in df.schema.fields)
-    return max(threshold // width, 0)
+    return 16 if isinstance(dtype, T.DecimalType) else 8
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's limit for broadcast tables in bytes (0 or less if broadcasts are off)."""
+    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(DEFAULT_THRESHOLD_BYTES)))
+
+
+def measured(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and their size in bytes, long texts included."""
+    fixed = F.lit(16 + sum(_width(f.dataType) or 4 for f in df.schema.fields)).cast("long")
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0)) for f in df.schema.fields if not _width(f.dataType)]
+    row = df.agg(F.count(F.lit(1)), F.sum(sum(texts, fixed))).first()
+    return row[0], row[1] or 0
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Return ``(df with a broadcast hint, True)`` if it is provably small.
+    """Return ``(df with a broadcast hint, True)`` if it is measured to be small.
 
     Otherwise ``(df, False)``: the join planner then shuffles both sides.
-    ``max_rows=None`` derives the bound from the session; ``0`` never
-    broadcasts. Callers should materialise an expensive ``df`` first so the
-    count and the join do not compute it twice.
+    ``max_rows=None`` compares the size with the session's threshold, a number
+    compares the rows with it, and ``0`` never broadcasts. Callers should
+    materialise an expensive ``df`` first so that it is not computed twice.
     """
-    bound = row_bound(df) if max_rows is None else max_rows
-    if bound > 0 and has_at_most(df, bound):
+    threshold = broadcast_threshold(df.sparkSession)
+    if max_rows == 0 or (max_rows is None and threshold <= 0):
+        return df, False
+    rows, size = measured(df)
+    if size <= threshold if max_rows is None else rows <= max_rows:
         return F.broadcast(df), True
     return df, False
 

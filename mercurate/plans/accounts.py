@@ -21,7 +21,7 @@ from mercurate.functions.rules import leading_digits_valid, prefix_flag, role_la
 from mercurate.operators.hierarchy import cycle_members, propagate_levels, resolve_tops
 from mercurate.operators.joins import bridge_flag, mark_members, reconcile_snapshots
 from mercurate.operators.merge import merge_into, s, t
-from mercurate.plans.common import DEFAULT_RUN_TIME, date_lit, publish_and_read, ts_lit
+from mercurate.plans.common import DEFAULT_RUN_TIME, date_lit, publish_and_read, stored, ts_lit
 from mercurate.session import scratch_path
 from mercurate.sources.tables import load, path_exists, publish
 from mercurate.sources.queries import scan_query
@@ -270,7 +270,8 @@ def next_settlement(stage: DataFrame, valid: DataFrame) -> DataFrame:
 def curate_settlement_flags(spark: SparkSession, root: str, target: str | None = None,
                             quarantine: str | None = None) -> DataFrame:
     """Flag in-house settlement, quarantine malformed codes, update or append stored rows."""
-    today, stage = _inputs(spark, root, "account_attributes", "stage_settlement")
+    (today,) = _inputs(spark, root, "account_attributes")
+    stage = stored(spark, root, "stage_settlement", target)
     incoming = settlement_incoming(today)
     publish(
         incoming.where(~F.col("__valid")).drop("__valid"),
@@ -305,7 +306,8 @@ def tariff_flags(tariffs: DataFrame, accounts: DataFrame, listed: DataFrame) ->
 
 def refresh_paydit_tariff_flags(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Set each outlet's tariff-list flag from the listed external MIDs and publish."""
-    tariffs, accounts, listed = _inputs(spark, root, "outlet_pricing_tariff", "account_attributes", "paydit_mids")
+    accounts, listed = _inputs(spark, root, "account_attributes", "paydit_mids")
+    tariffs = stored(spark, root, "outlet_pricing_tariff", target)
     return publish_and_read(spark, tariff_flags(tariffs, accounts, listed), target, "outlet_pricing_tariff")
 
 
@@ -353,7 +355,8 @@ def advance_rate_dates(status: DataFrame, accounts: DataFrame, now: dt.datetime)
 def advance_merchant_rate_dates(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_RUN_TIME,
                                 target: str | None = None) -> DataFrame:
     """Move merchants' last rate-change dates forward and publish the status table."""
-    today, status = _inputs(spark, root, "account_attributes", "merchant_status")
+    (today,) = _inputs(spark, root, "account_attributes")
+    status = stored(spark, root, "merchant_status", target)
     return publish_and_read(spark, advance_rate_dates(status, today, now), target, "merchant_status")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercurate.session import scratch_path
-from mercurate.sources.tables import publish, scan_table
+from mercurate.sources.tables import load, publish, scan_table, table_exists
 
 #: Run time used when a job is called without one: midnight closing the
 #: sample load window (loads run from 2024-01-01 to 2024-06-30). Scheduled
@@ -32,6 +32,11 @@ def date_lit(value: dt.datetime | dt.date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def stored(spark: SparkSession, root: str, name: str, target: str | None) -> DataFrame:
+    """The table a job updates: as its last run left it in ``target``, or ``root``'s table before the first run."""
+    return scan_table(spark, target) if target and table_exists(spark, target) else load(spark, root, name)
+
+
 def publish_and_read(spark: SparkSession, df: DataFrame, target: str | None, name: str) -> DataFrame:
     """Publish ``df`` as the next version of ``target`` and return it read back.
 

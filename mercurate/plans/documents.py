@@ -28,6 +28,8 @@ from mercurate.sources.tables import load
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_BREAK = "\x0c"
+#: Ends a text in a file of several. Its first character occurs in it only once, so no text can run into it.
+TEXT_END = "\x1e-- end of text --\n"
 UNDECODABLE = "undecodable"
 PAGE_SCHEMA = "path string, page_no int, text string, error string"
 
@@ -58,7 +60,7 @@ def _decode_with(decoder: Callable[[bytes], list[str]]):
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
                     pages = decoder(bytes(content))
-                except Exception:
+                except ValueError:
                     rows.append((path, None, None, UNDECODABLE))
                     continue
                 rows.extend((path, i + 1, page, None) for i, page in enumerate(pages))
@@ -71,7 +73,8 @@ def extract_pages(files: DataFrame, decoder: Callable[[bytes], list[str]] | None
     """One row per page: ``path, page_no`` (1-based), ``text, error``.
 
     A file that cannot be decoded gives one row with ``page_no`` and ``text``
-    NULL and ``error = 'undecodable'``; the job goes on.
+    NULL and ``error = 'undecodable'``; the job goes on. A ``decoder`` says so
+    by a ``ValueError`` (as ``bytes.decode`` does); its other errors fail the job.
     """
     if decoder is not None:
         return files.select("path", "content").mapInPandas(_decode_with(decoder), PAGE_SCHEMA)
@@ -135,47 +138,46 @@ def extract_statement_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select(_doc_id(F.col("path")).alias("doc_id"), "page_no", "text", "error")
 
 
-def write_texts(df: DataFrame, path: str, text_col: str = "text", by: str = "source", key: str = "doc_id") -> None:
-    """Write one UTF-8 text file per document, in one folder per ``by`` value,
-    apart from those without text.
+def write_texts(df: DataFrame, path: str, text_col: str = "text", by: str = "source", one_file_each: bool = False) -> None:
+    """Write texts as UTF-8 text files, in one folder per ``by`` value.
 
-    The text writer ends each record with a newline; :func:`read_texts`
-    removes exactly that one character again, so texts with line breaks come
-    back whole and byte-exact. Each document sits in one input partition,
-    so the write needs no shuffle and a source with many documents is
-    written by many tasks.
+    Each task writes the texts it has, so nothing is shuffled and a large
+    source is written by many tasks. Texts follow each other in a file, each
+    ended by ``TEXT_END``, and :func:`read_texts` reads them back whole; a text
+    that holds ``TEXT_END`` fails the job. With ``one_file_each`` every text
+    has a file of its own, ended by a newline.
     """
-    (
-        df.select(F.coalesce(text_col, F.lit("")).alias("value"), F.col(text_col).isNotNull().alias("has_text"), F.col(by), F.col(key))
-        .write.mode("errorifexists")
-        .partitionBy("has_text", by, key)
-        .text(path)
-    )
+    text, end = F.col(text_col), "\n" if one_file_each else TEXT_END
+    if not one_file_each:
+        text = F.when(F.contains(text, F.lit(TEXT_END)), F.raise_error(F.lit("a text holds the mark that ends texts"))).otherwise(text)
+    # A folder name cannot be empty, so names made of tildes only, or of nothing, get one tilde more.
+    named = F.regexp_replace(F.col(by).cast("string"), "^(~*)$", "$1~")
+    writer = df.select(F.coalesce(text, F.lit("")).alias("value"), named.alias(by), F.col(text_col).isNotNull().alias("has_text")).write
+    writer = writer.option("lineSep", end).option("maxRecordsPerFile", "1" if one_file_each else "0")
+    writer.mode("errorifexists").partitionBy(by, "has_text").text(path)
 
 
-def read_texts(spark: SparkSession, path: str, by: str = "source", key: str = "doc_id") -> DataFrame:
-    """Read texts written by :func:`write_texts`: one row per document file."""
-    raw = spark.read.schema(f"value string, has_text boolean, `{by}` string, `{key}` bigint").text(path, wholetext=True)
-    return raw.select(
-        by, key, F.when(F.col("has_text"), F.expr("substring(value, 1, length(value) - 1)")).alias("text"),
-    )
+def read_texts(spark: SparkSession, path: str, by: str = "source") -> DataFrame:
+    """Read texts written by :func:`write_texts` (many to a file): ``by`` and ``text`` of each."""
+    raw = spark.read.schema(f"value string, `{by}` string, has_text boolean").option("lineSep", TEXT_END).text(path)
+    return raw.select(F.regexp_replace(by, "^(~*)~$", "$1").alias(by), F.when(F.col("has_text"), F.col("value")).alias("text"))
 
 
 def statements_to_text(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Turn every document file under ``folder`` into one text and write the texts out."""
     texts = document_texts(scan_files(spark, folder))
     out = out or scratch_path(spark, "statement_texts")
-    write_texts(texts.where(F.col("error").isNull()), out)
+    write_texts(texts.where(F.col("error").isNull()), out, one_file_each=True)
     return texts
 
 
 def write_statement_texts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the ``documents`` table's texts as files grouped by source and read them back.
 
-    A document without text (NULL) gets an empty file in a subfolder of its
-    own, as a text file cannot tell NULL from empty text.
+    Documents without text (NULL) are kept in a subfolder of their own, as a
+    text file cannot tell NULL from empty text.
     """
-    docs = load(spark, root, "documents").select("doc_id", "source", "text")
+    docs = load(spark, root, "documents").select("source", "text")
     out = out or scratch_path(spark, "document_texts")
     write_texts(docs, out)
-    return read_texts(spark, out).select("source", "text")
+    return read_texts(spark, out)

@@ -26,7 +26,7 @@ from mercurate.operators.joins import lookup_left, lookup_overwrite, route_by_ke
 from mercurate.operators.merge import merge_into, s, t
 from mercurate.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, materialize
 from mercurate.operators.windows import desc_nulls_last, latest_per_key
-from mercurate.plans.common import DEFAULT_RUN_TIME, date_lit, publish_and_read, ts_lit
+from mercurate.plans.common import DEFAULT_RUN_TIME, date_lit, publish_and_read, stored, ts_lit
 from mercurate.session import scratch_path
 from mercurate.sources.tables import load, publish, scan_table, table_exists
 
@@ -60,8 +60,8 @@ def winning_fee_per_key(rows: DataFrame) -> DataFrame:
 
     The winner is the latest load time, then the greatest value (NULL last),
     then the greatest file name; equal rows give the same answer, so exact
-    repeats count once. ``max`` over a struct is a hash aggregate with a
-    map-side partial step: a hot outlet is pre-reduced in every task.
+    repeats count once. ``max`` over a struct has a map-side partial step (Spark
+    sorts for it, as the struct holds text): a hot outlet is pre-reduced in every task.
     """
     return rows.groupBy(*FEE_KEYS).agg(F.max(_winner_order()).alias("__w")).select(
         *FEE_KEYS, F.col("__w.v").alias("fee_value")
@@ -157,7 +157,7 @@ def load_latest_outlet_fees(spark: SparkSession, root: str, now: dt.datetime = D
     ``now`` on the published state changes nothing.
     """
     raw, dim = _inputs(spark, root, "raw_outlet_fees", "fee_categories")
-    stage = scan_table(spark, target) if target and table_exists(spark, target) else load(spark, root, "stage_outlet_fees")
+    stage = stored(spark, root, "stage_outlet_fees", target)
     return publish_and_read(spark, next_stage_after_load(raw, dim, stage, now), target, "stage_outlet_fees")
 
 
@@ -176,7 +176,8 @@ def refresh_categories(stage: DataFrame, dim: DataFrame) -> DataFrame:
 
 def refresh_fee_categories(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Reapply the fee category dimension to all stored stage fee rows and publish."""
-    stage, dim = _inputs(spark, root, "stage_outlet_fees", "fee_categories")
+    (dim,) = _inputs(spark, root, "fee_categories")
+    stage = stored(spark, root, "stage_outlet_fees", target)
     return publish_and_read(spark, refresh_categories(stage, dim), target, "stage_outlet_fees")
 
 
@@ -187,7 +188,8 @@ def daily_fee_refresh(spark: SparkSession, root: str, now: dt.datetime = DEFAULT
     Both steps form one plan, so the stage table is published only when the
     whole run succeeds.
     """
-    raw, dim, stage = _inputs(spark, root, "raw_outlet_fees", "fee_categories", "stage_outlet_fees")
+    raw, dim = _inputs(spark, root, "raw_outlet_fees", "fee_categories")
+    stage = stored(spark, root, "stage_outlet_fees", target)
     loaded = next_stage_after_load(raw, dim, stage, now)
     return publish_and_read(spark, refresh_categories(loaded, dim), target, "stage_outlet_fees")
 
@@ -233,7 +235,8 @@ def update_or_append(stage: DataFrame, incoming: DataFrame, now: dt.datetime) ->
 def curate_outlet_fees(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_RUN_TIME,
                        target: str | None = None) -> DataFrame:
     """Classify raw fees by fee-code rules, update known keys, append new ones."""
-    raw, stage = _inputs(spark, root, "raw_outlet_fees", "stage_outlet_fees")
+    (raw,) = _inputs(spark, root, "raw_outlet_fees")
+    stage = stored(spark, root, "stage_outlet_fees", target)
     return publish_and_read(spark, update_or_append(stage, curated_incoming(raw), now), target, "stage_outlet_fees")
 
 
@@ -258,7 +261,8 @@ def append_new_accounts(stage: DataFrame, raw: DataFrame, now: dt.datetime) -> D
 def curate_outlet_fees_keep(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_RUN_TIME,
                             target: str | None = None) -> DataFrame:
     """Classify raw fees and append only rows whose account the stage lacks."""
-    raw, stage = _inputs(spark, root, "raw_outlet_fees", "stage_outlet_fees")
+    (raw,) = _inputs(spark, root, "raw_outlet_fees")
+    stage = stored(spark, root, "stage_outlet_fees", target)
     return publish_and_read(spark, append_new_accounts(stage, raw, now), target, "stage_outlet_fees")
 
 
@@ -511,7 +515,7 @@ def merge_conflicts(raw: DataFrame, dim: DataFrame, stage: DataFrame, now: dt.da
     day_rows = valid_fee_rows(latest_batch(raw.select(*RAW_FEE_COLUMNS), LOAD_TIME))
     sources = lookup_left(day_rows, dim, [("fee_id", "fee_id")], DIM_CATEGORY_COLUMNS).distinct()
     per_key = sources.groupBy(*FEE_KEYS).agg(F.count(F.lit(1)).alias("n_sources")).where(F.col("n_sources") >= 2)
-    per_key, _ = broadcast_if_bounded(per_key)
+    per_key, _ = broadcast_if_bounded(materialize(per_key))
     dated = stage.where(F.to_date("insert_timestamp") <= date_lit(now))
     return dated.join(per_key, FEE_KEYS, "inner").select(*FEE_KEYS, "insert_timestamp", "n_sources")
 

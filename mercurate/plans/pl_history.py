@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercurate.operators.merge import merge_into, s
 from mercurate.operators.windows import asc_nulls_first, desc_nulls_last, latest_per_key
-from mercurate.plans.common import publish_and_read
+from mercurate.plans.common import publish_and_read, stored
 from mercurate.sources.tables import load
 
 PL_KEYS = ["internal_mid", "period"]
@@ -59,5 +59,5 @@ def upsert_pl(stage: DataFrame, source: DataFrame) -> DataFrame:
 
 def load_pl_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert the newest raw P&L value per account and period into the stored table."""
-    raw, stage = load(spark, root, "raw_pl_history"), load(spark, root, "stage_pl_history")
+    raw, stage = load(spark, root, "raw_pl_history"), stored(spark, root, "stage_pl_history", target)
     return publish_and_read(spark, upsert_pl(stage, latest_pl_rows(raw)), target, "stage_pl_history")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mercurate.functions.render import row_text
 from mercurate.plans.common import DEFAULT_RUN_TIME, ts_lit
 from mercurate.session import scratch_path
-from mercurate.sources.tables import create_table, list_names, load, scan_table, table_exists, write_append
+from mercurate.sources.tables import create_table, list_names, load, scan_table, table_exists, write_append, write_overwrite
 
 ERROR_COLUMN = "meta_validation_errors"
 REPORT_COLUMNS = ["table_name", "value", ERROR_COLUMN, "timestamp"]
@@ -82,7 +82,7 @@ def error_summary(rejected: DataFrame, now: dt.datetime, chunks: int | None = No
     The final value of a table is still one string, so its size is the size
     of that table's rejected rows.
     """
-    n = chunks or max(rejected.sparkSession.sparkContext.defaultParallelism, 1)
+    n = chunks or int(rejected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = rejected.repartitionByRange(n, "table_name", "row_text").withColumn("__slice", F.spark_partition_id())
     parts = sliced.groupBy("table_name", "__slice").agg(
         F.min("row_text").alias("__first"),
@@ -101,12 +101,17 @@ def validation_error_report(spark: SparkSession, root: str, now: dt.datetime = D
                             report_table: str | None = None, prefix: str = "raw_") -> DataFrame:
     """Append one summary row per raw table with rejected rows to the error report table.
 
-    Returns the rows appended by this run.
+    Returns this run's rows. Repeating a run with the same ``now`` replaces
+    what it reported before.
     """
     tables = {n: load(spark, root, n) for n in list_tables(spark, root, prefix)}
     summary = error_summary(rejected_rows(tables), now)
     report_table = report_table or scratch_path(spark, "validation_error_report")
     if not table_exists(spark, report_table):
         create_table(spark.createDataFrame([], summary.schema), report_table)
-    write_append(summary, report_table)
+    reported, this_run = scan_table(spark, report_table), F.col("timestamp") == ts_lit(now)
+    if reported.where(this_run).isEmpty():
+        write_append(summary, report_table)
+    else:
+        write_overwrite(reported.where(~this_run).unionByName(summary), report_table)
     return scan_table(spark, report_table).where(F.col("timestamp") == ts_lit(now))

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercurate.plans import documents
@@ -50,11 +51,48 @@ def test_assemble_restores_page_order(spark):
 
 
 def test_written_texts_read_back_whole(spark, tmp_path):
-    texts = [(1, "s1", "line one\nline two\n"), (2, "s1", ""), (3, "s2", "tail\r\n\n")]
-    df = spark.createDataFrame(texts, "doc_id long, source string, text string")
+    texts = [("s1", "line one\nline two\n"), ("s1", ""), ("s1", ""), ("s2", "tail\r\n\n"), ("s2", "\x1e"), ("", "no name"), ("~", "tilde"), ("a=b/c%", "x")]
+    df = spark.createDataFrame(texts, "source string, text string").coalesce(1)
     documents.write_texts(df, str(tmp_path / "t"))
     back = documents.read_texts(spark, str(tmp_path / "t"))
-    assert sorted((r["doc_id"], r["source"], r["text"]) for r in back.collect()) == sorted(texts)
+    assert sorted((r["source"], r["text"]) for r in back.collect()) == sorted(texts)
+
+
+def test_texts_survive_cuts_between_tasks(spark, tmp_path):
+    texts = [("s", f"{i}\n\x1e-- end" * (i % 5)) for i in range(200)]
+    documents.write_texts(spark.createDataFrame(texts, "source string, text string").coalesce(1), str(tmp_path / "t"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in (37, 64, 501):
+            for key in before:
+                spark.conf.set(key, str(size))
+            back = documents.read_texts(spark, str(tmp_path / "t"))
+            assert back.rdd.getNumPartitions() > 8
+            assert sorted(map(tuple, back.collect())) == sorted(texts)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_a_text_with_the_end_mark_fails(spark, tmp_path):
+    df = spark.createDataFrame([("s", f"a{documents.TEXT_END}b")], "source string, text string")
+    with pytest.raises(Exception, match="mark that ends texts"):
+        documents.write_texts(df, str(tmp_path / "t"))
+
+
+def test_one_file_each(spark, tmp_path):
+    df = spark.createDataFrame([("s", "a\nb"), ("s", ""), ("r", "c")], "source string, text string").coalesce(1)
+    documents.write_texts(df, str(tmp_path / "t"), one_file_each=True)
+    assert sorted((p.parent.parent.name, p.read_bytes()) for p in (tmp_path / "t").rglob("*.txt")) == [
+        ("source=r", b"c\n"), ("source=s", b"\n"), ("source=s", b"a\nb\n")]
+
+
+def test_decoder_errors_other_than_bad_bytes_fail_the_job(spark):
+    files = spark.createDataFrame([("a", b"1,2"), ("b", b"\xff")], "path string, content binary")
+    pages = documents.extract_pages(files, lambda content: content.decode().split(",")).collect()
+    assert sorted(map(tuple, pages), key=str) == [("a", 1, "1", None), ("a", 2, "2", None), ("b", None, None, "undecodable")]
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        documents.extract_pages(files, lambda content: [str(1 // 0)]).collect()
 
 
 def test_write_statement_texts_matches_documents(spark, small):

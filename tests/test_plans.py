@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mercurate.operators.batching import batch_rows
@@ -43,11 +44,17 @@ def test_no_cartesian_or_nested_loop_joins(spark, small):
         assert not any(bad in text for bad in BAD), name
 
 
+def single_task_windows(df) -> list[str]:
+    """Windows of the plan without partition columns: they list expressions and order only."""
+    return [line for line in plan_of(df).splitlines() if "Window [" in line and line.count("], [") < 2]
+
+
 def test_windows_are_partitioned(spark, small):
+    numbers = spark.range(5).select("id", (F.col("id") % 2).alias("k"))
+    assert single_task_windows(numbers.select(F.row_number().over(Window.orderBy("id"))))
+    assert not single_task_windows(numbers.select(F.row_number().over(Window.partitionBy("k").orderBy("id"))))
     for name, df in lazy_plans(spark, small).items():
-        for line in plan_of(df).splitlines():
-            if "Window [" in line:
-                assert "windowspecdefinition(" in line and not line.rstrip().endswith("[]"), (name, line)
+        assert not single_task_windows(df), name
 
 
 @pytest.mark.parametrize("size", [1, 3, 1000])

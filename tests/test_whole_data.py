@@ -22,9 +22,9 @@ def test_long_names_reach_the_database_whole(spark):
 
 
 def test_missing_texts_and_numeric_source_names_survive(spark, tmp_path):
-    rows = [(1, "007", None), (2, "007", ""), (3, "a b", "x\ny\n")]
-    write_texts(spark.createDataFrame(rows, "doc_id long, source string, text string"), f"{tmp_path}/texts")
-    assert sorted((r["doc_id"], r["source"], r["text"]) for r in read_texts(spark, f"{tmp_path}/texts").collect()) == rows
+    rows = [("007", ""), ("007", None), ("a b", "x\ny\n")]
+    write_texts(spark.createDataFrame(rows, "source string, text string"), f"{tmp_path}/texts")
+    assert sorted(map(tuple, read_texts(spark, f"{tmp_path}/texts").collect()), key=lambda r: (r[0], r[1] is None)) == rows
 
 
 def test_file_names_with_spaces_and_signs_are_found_once(spark, tmp_path):
