@@ -8,7 +8,7 @@ smoothed in levels: a host leans on its domain, and a domain on the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,25 +45,35 @@ def fit_text_model(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """Log-likelihoods of letter sequences by language, from about ``TRAINING_DOCUMENTS`` labelled documents.
 
     The sample is drawn by a hash of the id, so it spreads over the whole table
-    and is the same in every run. Languages with fewer than five sampled
+    and is the same in every run. Tasks count their own documents, so a common
+    language is not gathered in one of them. Languages with fewer than five sampled
     documents get no model.
     """
     labelled = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     share = TRAINING_DOCUMENTS / max(labelled.count(), 1)
     drawn = labelled.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < int(share * (1 << 20)))
 
-    def count(group: pa.Table) -> pa.Table:
-        counts = np.zeros(PLACES, np.int64)
-        for text in group["text"]:
-            counts += np.bincount(sequence_places(text.as_py()), minlength=PLACES)
-        return pa.table({"language": [group["language"][0].as_py()], "documents": [group.num_rows], "counts": [counts]})
-
-    rows = drawn.select(F.col(lang_col).cast("string").alias("language"), F.col(text_col).alias("text")).groupBy("language").applyInArrow(
-        count, "language string, documents long, counts array<long>").where("documents >= 5").collect()
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each batch's documents (as place -1) and sequences by language and place."""
+        for batch in batches:
+            found: dict[str, np.ndarray] = {}
+            for lang, text in zip(batch["language"].to_pylist(), batch["text"]):
+                counts = found.setdefault(lang, np.zeros(PLACES + 1, np.int64))
+                counts[1:] += np.bincount(sequence_places(text.as_py()), minlength=PLACES)
+                counts[0] += 1
+            for lang, counts in found.items():
+                used = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used - 1), pa.array(counts[used])], ["language", "place", "number"])
+
+    sums = drawn.select(F.col(lang_col).cast("string").alias("language"), F.col(text_col).alias("text")).mapInArrow(
+        count, "language string, place long, number long").groupBy("language", "place").agg(F.sum("number").alias("number")).toArrow()
+    languages, places, numbers = (sums[c].to_numpy() for c in ("language", "place", "number"))
     model = {}
-    for row in sorted(rows, key=lambda r: r["language"]):
-        counts = np.array(row["counts"], np.float64) + 0.5
-        model[row["language"]] = np.log(counts / counts.sum()).astype(np.float32)
+    for lang in sorted(set(languages[(places < 0) & (numbers >= 5)])):
+        mine = (languages == lang) & (places >= 0)
+        counts = np.full(PLACES, 0.5)
+        counts[places[mine]] += numbers[mine]
+        model[lang] = np.log(counts / counts.sum()).astype(np.float32)
     return model
 
 

@@ -4,6 +4,7 @@ import io
 import itertools
 import os
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -142,6 +143,9 @@ def test_languages_use_all_evidence(spark):
     text = {"en": "the weather with those other things that they thought", "de": "ich glaube nicht dass wir schon fertig werden können"}
     rows = [(i, text[lang], lang) for i, lang in enumerate(["en", "de"] * 40)]
     model = language.fit_text_model(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    counts = np.full(language.PLACES, 0.5)
+    np.add.at(counts, np.concatenate([language.sequence_places(text["de"])] * 40), 1)
+    assert sorted(model) == ["de", "en"] and np.allclose(model["de"], np.log(counts / counts.sum()))
     asked = spark.createDataFrame([(1, text["de"], None, None), (2, None, "de-AT", None), (3, "", None, "http://x.example.de/a"), (4, None, None, None)],
                                   "doc_id int, text string, declared string, url string")
     got = language.identify_languages(asked, model, declared=F.col("declared"), **language.address_parts(F.col("url"))).collect()
