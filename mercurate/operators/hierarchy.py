@@ -131,3 +131,36 @@ def cycle_members(unresolved: DataFrame) -> DataFrame:
             break
         size = new_size
     return image
+
+
+def ancestor_paths(edges: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """``(id, path, in_cycle)``: every node's ids upwards, itself first, each once.
+
+    A path ends at a top, or where the next parent is already in it
+    (``in_cycle``). Each round appends the path that the node at the end points
+    to, so paths double in length and ``log2(depth)`` rounds suffice. After a
+    path has come back to a node it only repeats itself: keeping the first of
+    each id gives the whole path.
+    """
+    state = materialize(
+        _successors(edges, id_col, parent_col).select(
+            "id", F.array("id").alias("path"), F.coalesce(F.col("next") == F.col("id"), F.lit(False)).alias("in_cycle"),
+            F.when(F.col("next") != F.col("id"), F.col("next")).alias("next"),
+        )
+    )
+    complete, active = state.where("next IS NULL"), state.where("next IS NOT NULL")
+    while not active.isEmpty():
+        ahead = state.select(*[F.col(c).alias(f"__{c}") for c in ("id", "path", "in_cycle", "next")])
+        joined = active.join(ahead, active["next"] == ahead["__id"], "inner").select(
+            "id", F.concat("path", "__path").alias("walked"), "__in_cycle", "__next"
+        ).withColumn("path", F.array_distinct("walked"))
+        repeats = (F.size("path") < F.size("walked")) | F.coalesce(F.array_contains("path", F.col("__next")), F.lit(False))
+        stepped = materialize(
+            joined.withColumn("in_cycle", F.col("__in_cycle") | repeats).select(
+                "id", "path", "in_cycle", F.when(~F.col("in_cycle"), F.col("__next")).alias("next")
+            )
+        )
+        complete = complete.unionByName(stepped.where("next IS NULL"))
+        active = stepped.where("next IS NOT NULL")
+        state = complete.unionByName(active)
+    return complete.select("id", "path", "in_cycle")
