@@ -10,6 +10,7 @@ are compared over all chunks, so a host may be of any size.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -43,9 +44,9 @@ RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 INLINE = {"a", "abbr", "b", "cite", "code", "em", "font", "i", "mark", "q", "s", "small", "strong", "sub", "sup", "time", "u"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
-#: Words in a class, id or role that mark what stands around an article.
+#: Words in a class, id or role that mark what stands around an article, but not in names like "has-sidebar", which tell a page's layout.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|adsense|sponsor(?:ed)?|promo(?:tion)?s?|banner|sidebar|nav|navbar|navigation|menu|breadcrumbs?"
+    r"(?:^|\s|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)[_-])(?:ads?|adverts?|advertisements?|adsense|sponsor(?:ed)?|promo(?:tion)?s?|banner|sidebar|nav|navbar|navigation|menu|breadcrumbs?"
     r"|footer|masthead|site-header|page-header|comments?|disqus|respond|cookies?|consent|gdpr|notice|alert|newsletter|subscribe|subscription|signup"
     r"|login|popup|modal|overlay|share|sharing|social|related|recommended|widget|search|pagination|pager|contentinfo|complementary|skip-link)(?:$|[\s_-])", re.I)
 #: Words in a class, id, role or item property that mark an article.
@@ -58,42 +59,89 @@ _ABOUT = re.compile(r"""(?:^|\s)(class|id|role|itemprop|hidden)(?:\s*=\s*("[^"]*
 
 
 class _Page:
-    """Collects a page's blocks of text, each with where it stands."""
+    """Collects a page's blocks of text, each with the marked containers and the article around it.
+
+    Only the whole page shows whether a marked container holds its article, so
+    places are told at the end.
+    """
 
     def __init__(self):
-        self.open: list[tuple[str, int | None]] = []
-        self.place: int | None = OPEN
+        self.open: list[tuple[str, tuple[int, ...] | None, int]] = []
+        #: Numbers of the marked containers around the current place, 0 for those that never hold the page's article; None where text is dropped.
+        self.marks: tuple[int, ...] | None = ()
+        #: Number of the article around the current place; 0 for none.
+        self.article = 0
+        self.elements = 0
+        self.forms: set[int] = set()
+        self.mains: set[int] = set()
+        #: Marked containers around each article.
+        self.around: dict[int, tuple[int, ...]] = {}
         self.parts: list[str] = []
-        self.blocks: list[tuple[str, int]] = []
+        self.blocks: list[tuple[str, tuple[int, ...], int]] = []
 
     def end_block(self) -> None:
         if self.parts:
             text = "".join(self.parts)
             if text := " ".join((unescape(text) if "&" in text else text).split()):
-                self.blocks.append((text, self.place))
+                self.blocks.append((text, self.marks, self.article))
             self.parts = []
 
     def begin(self, tag: str, attributes: str) -> None:
         about = {name.lower(): value.strip("\"'") for name, value in _ABOUT.findall(attributes)} if "=" in attributes or "hidden" in attributes else {}
         if tag in LOOSE and not about:
             return
-        place, words = self.place, " ".join(v for k, v in about.items() if k != "hidden")
+        self.open.append((tag, self.marks, self.article))
+        self.elements += 1
+        words = " ".join(v for k, v in about.items() if k != "hidden")
         if tag in HIDDEN:
-            place = None
-        elif place is not None:
-            whole_page = tag in ("html", "body", "article")
-            if "hidden" in about or tag in AROUND or (tag == "header" and place != ARTICLE) or (words and not whole_page and MARKS.search(words)):
-                place = MARKED if tag in BLOCKS else None
-            elif place == OPEN and (tag in ("article", "main") or (words and ARTICLES.search(words))):
-                place = ARTICLE
-        self.open.append((tag, self.place))
-        self.place = place
+            self.marks = None
+        elif self.marks is not None:
+            in_article = self.around.get(self.article) == self.marks
+            never = "hidden" in about or (tag in AROUND and tag != "form") or (tag == "header" and not in_article)
+            if never or tag == "form" or (words and tag not in ("html", "body", "article", "main") and MARKS.search(words)):
+                self.marks = (*self.marks, 0 if never else self.elements) if tag in BLOCKS else None
+                if tag == "form":
+                    self.forms.add(self.elements)
+            elif not in_article and (tag in ("article", "main") or (words and ARTICLES.search(words))):
+                self.article = self.elements
+                self.around[self.article] = self.marks
+                if tag == "main":
+                    self.mains.add(self.article)
+
+    def page_wide(self) -> set[int]:
+        """Marked containers that hold the page's article, so that their marks say nothing.
+
+        These are all around a main element, and forms around an article. Other
+        containers may hold comments or teasers that are articles too; they count
+        if one article in them is longer than all unmarked text. So does a form
+        with that much text.
+        """
+        wide: set[int] = set()
+        for article, marks in self.around.items():
+            if 0 not in marks and (article in self.mains or self.forms.issuperset(marks)):
+                wide.update(marks)
+        unmarked, lengths = 0, Counter()
+        for text, marks, article in self.blocks:
+            if wide.issuperset(marks):
+                unmarked += len(text)
+            elif 0 not in marks and (self.around.get(article) == marks or (not article and marks[-1] in self.forms)):
+                lengths[marks, article] += len(text)
+        if lengths:
+            (marks, _), length = lengths.most_common(1)[0]
+            if length > unmarked:
+                wide.update(marks)
+        return wide
+
+    def placed(self) -> list[tuple[str, int]]:
+        """The blocks, each with OPEN, ARTICLE or MARKED."""
+        wide = self.page_wide()
+        return [(text, MARKED if not wide.issuperset(marks) else ARTICLE if article else OPEN) for text, marks, article in self.blocks]
 
     def end(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
-            name, before = self.open[i]
+            name, marks, article = self.open[i]
             if name == tag:
-                self.place = before
+                self.marks, self.article = marks, article
                 del self.open[i:]
                 break
             if tag in LOOSE and name not in LOOSE:
@@ -104,7 +152,7 @@ def page_blocks(html: str | None) -> list[tuple[str, int]]:
     """Blocks of visible text in page order, each with OPEN, ARTICLE or MARKED."""
     page, html, at = _Page(), html or "", 0
     while (tag := _TAG.search(html, at)) is not None:
-        if page.place is not None and tag.start() > at:
+        if page.marks is not None and tag.start() > at:
             page.parts.append(html[at:tag.start()])
         at, name = tag.end(), (tag[2] or "").lower()
         if name in BLOCKS:
@@ -118,10 +166,10 @@ def page_blocks(html: str | None) -> list[tuple[str, int]]:
             at = end.end() if end else len(html)
         elif name and name not in VOID and name not in INLINE and not tag[3].endswith("/"):
             page.begin(name, tag[3])
-    if page.place is not None:
+    if page.marks is not None:
         page.parts.append(html[at:])
     page.end_block()
-    return page.blocks
+    return page.placed()
 
 
 def suffix_ranks(tokens: np.ndarray) -> np.ndarray:

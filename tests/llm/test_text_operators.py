@@ -139,6 +139,21 @@ def test_shared_runs_go_and_articles_stay(spark):
     assert got == {**{i: f"{' '.join(f'u{i}w{k}' for k in range(9))} & é z" for i in range(3)}, 3: "T\nsame words", 4: "T\nsame words", 5: ""}
 
 
+def test_containers_around_the_page_article_are_not_marks():
+    article = "<article><header>Title</header><p>the story</p><div class='share'>post it</div></article>"
+
+    def kept(html: str) -> list[str]:
+        return [text for text, place in page_text.page_blocks(html) if place != page_text.MARKED]
+
+    assert kept(f"<body><form id='f'><nav>menu</nav>{article}</form><div>rest of the page</div>") == ["Title", "the story", "rest of the page"]
+    for name in ("has-sidebar", "page no-sidebar", "content-sidebar-wrap"):
+        assert kept(f"<div class='{name}'>{article}<div class='sidebar'>aside</div></div>") == ["Title", "the story"]
+    assert kept("<div class='content-sidebar-wrap'><main>short</main></div><p>longer than the main text") == ["short", "longer than the main text"]
+    assert kept("<form><div>a page without an article</div><div class='menu'>menu</div></form>") == ["a page without an article"]
+    assert kept("<p>a story without markup</p><div class='comments'><article>nice</article></div><form>your name</form>") == ["a story without markup"]
+    assert kept(f"{article}<aside><article>a teaser that is longer than the story</article></aside>") == ["Title", "the story"]
+
+
 def test_languages_use_all_evidence(spark):
     text = {"en": "the weather with those other things that they thought", "de": "ich glaube nicht dass wir schon fertig werden können"}
     rows = [(i, text[lang], lang) for i, lang in enumerate(["en", "de"] * 40)]
