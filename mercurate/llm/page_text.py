@@ -2,9 +2,10 @@
 
 Markup tells articles from menus, adverts and the like where a site marks them.
 For the rest, a suffix array over the pages of each host finds long runs of
-words that different pages share; they are boilerplate, and unique runs stay.
-Tasks build the array for a chunk of pages, and the first words of its suffixes
-are compared over all chunks, so a host may be of any size.
+words that a good part of its pages share; they are boilerplate, and other runs
+stay. Near copies of a page count as one page, so they do not make its text
+boilerplate. Tasks build the array for a chunk of pages, and the first words of
+its suffixes are counted over all chunks, so a host may be of any size.
 """
 
 from __future__ import annotations
@@ -25,6 +26,12 @@ from mercurate.llm.common import chunk_number, stored_chunks, written
 
 #: Words of a run that counts as long; a power of two.
 RUN = 8
+#: A run is boilerplate if, besides one page, more than this share of the host's pages have it.
+SHARE = 0.1
+#: Words of a sequence by which pages are compared.
+SEQUENCE = 4
+#: Multipliers that put a page's sequences in as many random orders. The chance that two pages have the same first one is the share of sequences they have in common.
+ORDERS = np.random.RandomState(7).randint(1, 1 << 62, 16, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 #: Where a block of text stands.
 OPEN, ARTICLE, MARKED = 0, 1, 2
 
@@ -190,11 +197,25 @@ def run_key(host: str, words: list[str]) -> int:
     return xxhash.xxh64_intdigest(" ".join([host, *words]).encode()) >> 1
 
 
-def _shared_runs(hosts: list[str], pages: list[list[tuple[str, int]]]) -> tuple[list[int], list[int], list[int]]:
-    """Runs of ``RUN`` words outside articles: their keys, and the least and largest number of a page with each.
+def sketch(host: str, words: list[str], numbers: dict[str, int]) -> np.ndarray:
+    """The first of a page's word sequences in each of ``ORDERS``, as numbers that only pages of the host can share.
 
-    Pages of equal text have equal numbers, so copies of a page do not make its text boilerplate.
+    ``numbers`` holds the words met so far.
     """
+    for word in words:
+        if word not in numbers:
+            numbers[word] = xxhash.xxh64_intdigest(word.encode())
+    found = np.array([numbers[w] for w in words] or [0], np.uint64)
+    sequences = np.zeros(max(len(found) - SEQUENCE + 1, 1), np.uint64)
+    for i in range(min(SEQUENCE, len(found))):
+        sequences = sequences * np.uint64(0x9E3779B97F4A7C15) + found[i:i + len(sequences)]
+    sequences ^= sequences >> np.uint64(31)
+    first = np.array([(sequences * order).min() for order in ORDERS])
+    return ((first ^ np.uint64(run_key(host, []))) >> np.uint64(1)).astype(np.int64)
+
+
+def _runs(hosts: list[str], pages: list[list[tuple[str, int]]]) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Keys of the runs of ``RUN`` words outside articles, and pairs of a run and a page that has it, as places in the lists."""
     numbers, tokens, words, owner, left = {}, [], [], [], []
     for i, (host, blocks) in enumerate(zip(hosts, pages)):
         stream = [w for text, place in blocks if place != ARTICLE for w in text.split()]
@@ -204,13 +225,35 @@ def _shared_runs(hosts: list[str], pages: list[list[tuple[str, int]]]) -> tuple[
         left += range(len(stream), 0, -1)
     whole = np.flatnonzero(np.array(left, np.int64) >= RUN)
     if not len(whole):
-        return [], [], []
-    page = np.array([xxhash.xxh64_intdigest("\n".join(t for t, _ in blocks).encode()) >> 1 for blocks in pages], np.int64)[np.array(owner)]
-    ranks = suffix_ranks(np.array(tokens, np.int64))
-    array = whole[np.argsort(ranks[whole], kind="stable")]
-    starts = np.flatnonzero(np.concatenate(([True], np.diff(ranks[array]) > 0)))
-    keys = [run_key(hosts[owner[i]], words[i:i + RUN]) for i in array[starts].tolist()]
-    return keys, np.minimum.reduceat(page[array], starts).tolist(), np.maximum.reduceat(page[array], starts).tolist()
+        return [], whole, whole
+    ranks, first, run = np.unique(suffix_ranks(np.array(tokens, np.int64))[whole], return_index=True, return_inverse=True)
+    keys = [run_key(hosts[owner[i]], words[i:i + RUN]) for i in whole[first].tolist()]
+    pairs = np.unique(run * len(pages) + np.array(owner)[whole])
+    return keys, pairs // len(pages), pairs % len(pages)
+
+
+def _count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a chunk's ``own`` pages have each run, with the run's host."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            runs, run_of, page_of, own, sites = (batch[n][row].values.to_numpy() for n in ("runs", "run_of", "page_of", "own", "sites"))
+            counted = np.isin(page_of, own)
+            pages = np.bincount(run_of[counted], minlength=len(runs))
+            site = np.zeros(len(runs), np.int64)
+            site[run_of] = sites[page_of]
+            used = pages > 0
+            yield pa.RecordBatch.from_arrays([pa.array(runs[used], pa.int64()), pa.array(site[used], pa.int64()), pa.array(pages[used], pa.int64())], ["runs", "site", "pages"])
+
+
+def _own_pages(chunks: DataFrame) -> DataFrame:
+    """By chunk, the places of pages that are no near copy of an earlier page of their host.
+
+    A page is one if an earlier page has the same first sequence in at least half of all orders.
+    """
+    pages = chunks.select("chunk", F.posexplode(F.arrays_zip("numbers", "sketches")).alias("page", "p"))
+    marks = pages.select("chunk", "page", "p.numbers", F.posexplode("p.sketches").alias("order", "first"))
+    firsts = marks.groupBy("order", "first").agg(F.min(F.struct("numbers", "chunk", "page")).alias("p")).select("p.*")
+    return firsts.groupBy("chunk", "page").count().where(F.col("count") * 2 > len(ORDERS)).groupBy("chunk").agg(F.collect_list("page").alias("own"))
 
 
 def _main_text(host: str, blocks: list[dict], shared: set[int]) -> str:
@@ -231,8 +274,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", address_col: st
 
     Text inside an article's markup is kept, text marked as menu, advert,
     comment and the like is dropped. Of other text, runs of ``RUN`` words that
-    another page of the host has too are dropped. Null and empty pages give an
-    empty text; pages without an address count as one host.
+    more than a ``SHARE`` of the host's other pages have too are dropped; near
+    copies count as one page. Null and empty pages give an empty text; pages
+    without an address count as one host.
     """
     kind = pages.schema[id_col].dataType
     arrow_kind = to_arrow_type(kind)
@@ -241,24 +285,32 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", address_col: st
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, hosts = [page_blocks(h.as_py()) for h in batch["html"]], batch["host"].to_pylist()
-            keys, least, largest = _shared_runs(hosts, found)
+            keys, run_of, page_of = _runs(hosts, found)
+            words: dict[str, int] = {}
+            sketches = [sketch(h, [w for t, p in page if p != MARKED for w in t.split()], words) for h, page in zip(hosts, found)]
+            numbers = [xxhash.xxh64_intdigest("\n".join(t for t, _ in page).encode()) >> 1 for page in found]
             blocks = [[{"text": t, "place": p} for t, p in page if p != MARKED or any(q == OPEN for _, q in page)] for page in found]
             yield pa.RecordBatch.from_arrays([
                 pa.array([chunk_number()], pa.int64()), pa.array([batch["id"].to_pylist()], pa.list_(arrow_kind)),
                 pa.array([batch["address"].to_pylist()], pa.list_(pa.string())), pa.array([hosts], pa.list_(pa.string())),
                 pa.array([blocks], pa.list_(pa.list_(block))), pa.array([keys], pa.list_(pa.int64())),
-                pa.array([least], pa.list_(pa.int64())), pa.array([largest], pa.list_(pa.int64())),
-            ], ["chunk", "ids", "addresses", "hosts", "blocks", "runs", "least", "largest"])
+                pa.array([run_of.astype(np.int32)], pa.list_(pa.int32())), pa.array([page_of.astype(np.int32)], pa.list_(pa.int32())),
+                pa.array([[run_key(h, []) for h in hosts]], pa.list_(pa.int64())), pa.array([numbers], pa.list_(pa.int64())),
+                pa.array([sketches], pa.list_(pa.list_(pa.int64()))),
+            ], ["chunk", "ids", "addresses", "hosts", "blocks", "runs", "run_of", "page_of", "sites", "numbers", "sketches"])
 
     host = F.lower(F.regexp_extract(F.coalesce(address_col, F.lit("")), "^[^/?#]*//([^/?#]*)", 1))
     chunks = stored_chunks(pages.select(
         F.col(id_col).alias("id"), F.col(address_col).alias("address"), host.alias("host"), F.col(html_col).alias("html")).mapInArrow(
         parse, f"chunk long, ids array<{kind.simpleString()}>, addresses array<string>, hosts array<string>, "
-               "blocks array<array<struct<text:string,place:byte>>>, runs array<long>, least array<long>, largest array<long>"))
-    runs = chunks.select("chunk", F.explode(F.arrays_zip("runs", "least", "largest")).alias("r")).select("chunk", "r.*")
-    shared = written(runs.groupBy("runs").agg(F.min("least").alias("least"), F.max("largest").alias("largest")).where(
-        "least < largest").select("runs"), "shared_runs")
-    back = runs.select("chunk", "runs").join(shared, "runs").groupBy("chunk").agg(F.collect_list("runs").alias("shared"))
+               "blocks array<array<struct<text:string,place:byte>>>, runs array<long>, run_of array<int>, page_of array<int>, "
+               "sites array<long>, numbers array<long>, sketches array<array<long>>"))
+    own = written(_own_pages(chunks), "own_pages")
+    sites = chunks.select("chunk", "sites").join(own, "chunk").select(F.explode(F.transform("own", lambda p: F.get("sites", p))).alias("site"))
+    counts = chunks.select("chunk", "runs", "run_of", "page_of", "sites").join(own, "chunk").mapInArrow(_count_runs, "runs long, site long, pages long")
+    shared = written(counts.groupBy("runs", "site").agg(F.sum("pages").alias("pages")).where("pages > 1").join(
+        written(sites.groupBy("site").agg(F.count("*").alias("all")), "sites"), "site").where(F.col("pages") - 1 > SHARE * F.col("all")).select("runs"), "shared_runs")
+    back = chunks.select("chunk", F.explode("runs").alias("runs")).join(shared, "runs").groupBy("chunk").agg(F.collect_list("runs").alias("shared"))
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -139,6 +139,18 @@ def test_shared_runs_go_and_articles_stay(spark):
     assert got == {**{i: f"{' '.join(f'u{i}w{k}' for k in range(9))} & é z" for i in range(3)}, 3: "T\nsame words", 4: "T\nsame words", 5: ""}
 
 
+def test_near_copies_and_chance_repeats_keep_their_text(spark):
+    def story(name: str) -> str:
+        return " ".join(f"{name}{k}" for k in range(60))
+
+    menu, phrase = "start news sport weather travel money culture opinion video contact", "on the other hand it may well be that"
+    texts = {i: ("http://copies/", f"{story('a')} printed on day {i} {story('b')}") for i in range(3)}
+    texts |= {i: ("http://many/", f"{story(f'p{i}x')} {phrase if i < 12 else 'so'} {story(f'q{i}x')}") for i in range(10, 40)}
+    rows = [(i, url, f"<div>{menu if url == 'http://many/' else ''}</div><p>{text}</p>") for i, (url, text) in texts.items()]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string").repartition(3)).collect()
+    assert {r["id"]: r["text"] for r in got} == {i: text for i, (_, text) in texts.items()}
+
+
 def test_containers_around_the_page_article_are_not_marks():
     article = "<article><header>Title</header><p>the story</p><div class='share'>post it</div></article>"
 
