@@ -2,10 +2,10 @@
 
 Fixed base rules reject documents that are too short or mostly repeat
 themselves. Each further rule rejects documents whose measure exceeds a cutoff.
-Cutoffs are chosen on labelled documents, separately for each stratum: a cutoff
-is allowed only if an exact binomial bound shows that it rejects no more than a
-stated share of good documents. As many cutoffs are tested, the allowed error
-is divided among them.
+Cutoffs are chosen on labelled documents, separately for each stratum: a set of
+cutoffs is allowed only if an exact binomial bound shows that its rules together
+reject no more than a stated share of good documents. The allowed error is
+divided among the strata.
 """
 
 from __future__ import annotations
@@ -75,25 +75,38 @@ def chance_of_so_few(rejected: int, total: int, share: float) -> float:
     return float(min(1.0, np.exp(logs).sum()))
 
 
-def choose_cutoff(good: list[int], bad: list[int], max_rejected: float, error: float) -> int | None:
-    """The best allowed cutoff of one rule in one stratum, or None.
+def choose_cutoffs(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, other: np.ndarray, max_rejected: float, error: float) -> list[int] | None:
+    """The best allowed set of cutoffs, one for each rule, in one stratum; None if no set is allowed.
 
-    ``good`` and ``bad`` count labelled documents by step of the measure;
-    documents above the cutoff are rejected. Cutoffs are tested from the mildest
-    on, up to the first that is not proven to reject at most ``max_rejected`` of
-    good documents, so the whole sequence errs with probability ``error`` at most.
-    The proven cutoff that best tells bad from good documents wins, the mildest
-    of equals.
+    Each row of ``steps`` is a combination of the rules' steps; ``good``, ``bad``
+    and ``other`` count its labelled and unlabelled documents. Documents above
+    any cutoff are rejected. From no rejection on, the cutoff that rejects the
+    most bad documents for the fewest unlabelled ones is lowered. As this order
+    does not look at good documents, testing each set on them until the first
+    that is not proven to reject at most ``max_rejected`` errs with probability
+    ``error`` at most. The proven set that best tells bad from good documents
+    wins, the mildest of equals.
     """
-    best, chosen, good_out, bad_out = 0.0, None, 0, 0
-    for cutoff in range(len(good) - 2, -1, -1):
-        good_out, bad_out = good_out + good[cutoff + 1], bad_out + bad[cutoff + 1]
-        if chance_of_so_few(good_out, sum(good), max_rejected) > error:
-            break
-        gain = bad_out / max(sum(bad), 1) - good_out / max(sum(good), 1)
+    cutoffs, rejected = [STEPS] * steps.shape[1], np.zeros(len(steps), bool)
+    best, chosen = 0.0, None
+    while True:
+        tries = []
+        for rule, now in enumerate(cutoffs):
+            for cutoff in range(now):
+                new = ~rejected & (steps[:, rule] > cutoff)
+                if bad_new := int(bad[new].sum()):
+                    tries.append((bad_new / (int(other[new].sum()) + 1), bad_new, cutoff, -rule))
+        if not tries:
+            return chosen
+        _, _, cutoff, rule = max(tries)
+        cutoffs[-rule] = cutoff
+        rejected |= steps[:, -rule] > cutoff
+        good_out = int(good[rejected].sum())
+        if chance_of_so_few(good_out, int(good.sum()), max_rejected) > error:
+            return chosen
+        gain = bad[rejected].sum() / bad.sum() - good_out / good.sum()
         if gain > best:
-            best, chosen = gain, cutoff
-    return chosen
+            best, chosen = gain, list(cutoffs)
 
 
 def quality_verdicts(
@@ -105,9 +118,9 @@ def quality_verdicts(
     ``labels`` tells good (``good_col`` = 1) and bad (0) documents by
     ``id_col``. With probability 1 - ``error``, the rules together reject at
     most ``max_rejected`` of the good documents of every stratum that pass the
-    base rules: each rule gets an equal part of the share, each rule and
-    stratum an equal part of the error. A stratum with too few labels for that
-    proof gets no cutoff, so the base rules alone judge its documents.
+    base rules: each stratum gets an equal part of the error. A stratum with too
+    few labels for that proof gets no cutoffs, so the base rules alone judge its
+    documents.
     Documents without a stratum form their own. Null texts count as empty,
     which the base rules reject. Repeated rows each get a row; a document
     labelled both good and bad counts as both.
@@ -116,20 +129,24 @@ def quality_verdicts(
     rows = written(documents.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"),
         measured(F.col(text_col)).alias("measures")).withColumn("base_failed", base_failed("measures")), "measures")
-    steps = F.array(*(F.struct(F.lit(name).alias("rule"), F.ceil(value * STEPS).cast("int").alias("step"))
-                      for name, value in rules("measures").items()))
-    marks = labels.where(F.col(good_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(good_col).alias("good")).distinct()
-    labelled = rows.where(~F.col("base_failed")).join(marks, "id").select("stratum", "good", F.explode(steps).alias("r"))
-    counts = written(labelled.groupBy("stratum", "r.rule").agg(*(
-        F.array(*(F.count_if((F.col("r.step") == i) & (F.col("good") == good)) for i in range(STEPS + 1))).alias(name)
-        for name, good in (("good", 1), ("bad", 0)))), "label_counts")
-    share, part = max_rejected / len(rules("measures")), error / max(counts.count(), 1)
-
-    @F.arrow_udf("int")
-    def cutoff(good: pa.Array, bad: pa.Array) -> pa.Array:
-        return pa.array([choose_cutoff(g, b, share, part) for g, b in zip(good.to_pylist(), bad.to_pylist())], pa.int32())
-
-    cutoffs = counts.withColumn("cutoff", cutoff("good", "bad")).where("cutoff is not null")
-    cutoffs = written(cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "cutoffs")
-    passed = ~F.exists(steps, lambda r: F.coalesce(r["step"] > F.col("cutoffs")[r["rule"]], F.lit(False)))
+    steps = F.array(*(F.ceil(value * STEPS).cast("int") for value in rules("measures").values()))
+    marks = labels.where(F.col(good_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(
+        F.max(F.col(good_col) == 1).cast("int").alias("good"), F.max(F.col(good_col) == 0).cast("int").alias("bad"))
+    judged = rows.where(~F.col("base_failed")).join(marks, "id", "left").select("stratum", steps.alias("steps"), "good", "bad")
+    counts = judged.groupBy("stratum", "steps").agg(
+        F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count_if(F.col("good").isNull()).alias("other"))
+    counts = written(counts.groupBy("stratum").agg(F.collect_list(F.struct("steps", "good", "bad", "other")).alias("counts")).where(
+        F.exists("counts", lambda c: c["good"] > 0) & F.exists("counts", lambda c: c["bad"] > 0)), "label_counts")
+    part = error / max(counts.count(), 1)
+
+    @F.arrow_udf("array<int>")
+    def choose(strata: pa.Array) -> pa.Array:
+        found = []
+        for stratum in strata.to_pylist():
+            columns = (np.array([c[name] for c in stratum]) for name in ("steps", "good", "bad", "other"))
+            found.append(choose_cutoffs(*columns, max_rejected, part))
+        return pa.array(found, pa.list_(pa.int32()))
+
+    cutoffs = written(counts.select("stratum", choose("counts").alias("cutoffs")).where("cutoffs is not null"), "cutoffs")
+    passed = ~F.coalesce(F.exists(F.zip_with(steps, "cutoffs", lambda s, c: s > c), lambda above: above), F.lit(False))
     return rows.join(cutoffs, "stratum", "left").select("id", "stratum", "measures", "base_failed", (~F.col("base_failed") & passed).alias("kept"))

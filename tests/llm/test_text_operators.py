@@ -93,8 +93,9 @@ def test_token_counts_equal_the_library(spark, odd_texts):
 
 def test_cutoffs_hold_their_bound_and_spare_good_documents(spark):
     assert quality.chance_of_so_few(0, 100, 0.02) == pytest.approx(0.98 ** 100)
-    assert quality.choose_cutoff([2000, 0, 0, 0], [0, 0, 0, 50], 0.01, 0.01) == 2
-    assert quality.choose_cutoff([20, 0, 0, 0], [0, 0, 0, 50], 0.01, 0.01) is None
+    steps, none = np.array([[0, 0], [3, 0]]), np.array([0, 0])
+    assert quality.choose_cutoffs(steps, np.array([2000, 0]), np.array([0, 50]), none, 0.01, 0.01) == [2, quality.STEPS]
+    assert quality.choose_cutoffs(steps, np.array([20, 0]), np.array([0, 50]), none, 0.01, 0.01) is None
     good, bad = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}%" for i in range(60))
     docs = spark.createDataFrame([(i, bad if i % 10 == 0 else good, "en") for i in range(4000)] + [(None, None, None)], "doc_id int, text string, lang string")
     labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).otherwise(1).alias("quality"))
@@ -102,6 +103,13 @@ def test_cutoffs_hold_their_bound_and_spare_good_documents(spark):
     assert len(verdicts) == 4001 and all(r["kept"] == (r["id"] is not None and r["id"] % 10 != 0) for r in verdicts)
 
 
+def test_few_hundred_labels_of_a_language_prove_cutoffs(spark):
+    good, bad = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}%" for i in range(60))
+    docs = spark.createDataFrame([(i, bad if i % 10 == 0 else good, f"l{i % 4}") for i in range(1200)], "doc_id int, text string, lang string")
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).otherwise(1).alias("quality"))
+    assert all(r["kept"] == (r["id"] % 10 != 0) for r in quality.quality_verdicts(docs, labels).collect())
+
+
 def test_measures_of_a_text():
     assert quality.measure("a b c d\na b c\n\na b c\n$|") == {
         "n_words": 11, "word_chars": 12, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 9, "n_lines": 4, "n_capital_words": 0}
@@ -179,6 +187,12 @@ def test_languages_use_all_evidence(spark):
     assert {r["id"]: r["language"] for r in got} == {1: "de", 2: "de", 3: "de", 4: "und"}
 
 
+def test_rare_languages_keep_their_model(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 50)
+    rows = [(i, "ich glaube nicht" if i % 1000 == 0 else "the weather", "de" if i % 1000 == 0 else "en") for i in range(6000)]
+    assert sorted(language.fit_text_model(spark.createDataFrame(rows, "doc_id int, text string, lang string"))) == ["de", "en"]
+
+
 def test_scores_prefer_texts_like_the_target(spark, odd_texts):
     scores = lm_score.cross_entropy_difference(odd_texts, odd_texts.where("doc_id = 8")).collect()
     assert len(scores) == odd_texts.count()
