@@ -19,8 +19,8 @@ from mercurate.llm.common import fresh_name, text_function, text_key, written
 
 #: Hash places for sequences of three bytes; the text model holds this many numbers per language.
 PLACES = 1 << 15
-#: Labelled documents that the text model is fitted on, about.
-TRAINING_DOCUMENTS = 4000
+#: Labelled documents of each language that the text model is fitted on, about.
+TRAINING_DOCUMENTS = 1000
 #: Sequences that count as independent evidence; those of longer texts are averaged down to it.
 INDEPENDENT = 60
 #: Documents that the prior of the level above is worth.
@@ -42,16 +42,19 @@ def sequence_places(text: str | None) -> np.ndarray:
 
 
 def fit_text_model(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
-    """Log-likelihoods of letter sequences by language, from about ``TRAINING_DOCUMENTS`` labelled documents.
+    """Log-likelihoods of letter sequences by language, from about ``TRAINING_DOCUMENTS`` labelled documents of each.
 
-    The sample is drawn by a hash of the id, so it spreads over the whole table
-    and is the same in every run. Tasks count their own documents, so a common
-    language is not gathered in one of them. Languages with fewer than five sampled
-    documents get no model.
+    Languages with no more documents than that use all of them, so a rare one
+    keeps its model in a table of any size. Of others a sample is drawn by a hash
+    of the id, so it spreads over the whole table and is the same in every run.
+    Tasks count their own documents, so a common language is not gathered in one
+    of them. Languages with fewer than five labelled documents get no model.
     """
     labelled = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = TRAINING_DOCUMENTS / max(labelled.count(), 1)
-    drawn = labelled.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    labelled = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("language"), F.col(text_col).alias("text"))
+    sizes = written(labelled.groupBy("language").agg(F.count("*").alias("documents")).where("documents >= 5"), "language_sizes")
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    drawn = labelled.join(sizes, "language").where((F.col("documents") <= TRAINING_DOCUMENTS) | (place * F.col("documents") < TRAINING_DOCUMENTS))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each batch's documents (as place -1) and sequences by language and place."""
@@ -65,7 +68,7 @@ def fit_text_model(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 used = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used - 1), pa.array(counts[used])], ["language", "place", "number"])
 
-    sums = drawn.select(F.col(lang_col).cast("string").alias("language"), F.col(text_col).alias("text")).mapInArrow(
+    sums = drawn.select("language", "text").mapInArrow(
         count, "language string, place long, number long").groupBy("language", "place").agg(F.sum("number").alias("number")).toArrow()
     languages, places, numbers = (sums[c].to_numpy() for c in ("language", "place", "number"))
     model = {}
