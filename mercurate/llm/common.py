@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,6 +20,10 @@ from mercurate.session import scratch_path
 SLICE_BYTES = 4 << 20
 #: Text bytes of a chunk of documents. Larger chunks repeat fewer words, smaller ones need less memory.
 CHUNK_BYTES = 8 << 20
+#: Words of a sequence by which texts are compared.
+SEQUENCE = 4
+#: Multipliers that put a text's sequences in as many random orders. The chance that two texts have the same first one is the share of sequences they have in common.
+ORDERS = np.random.RandomState(7).randint(1, 1 << 62, 16, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def text_function(start: Callable[[], Callable[[list], list | pa.Array]], returns: str) -> Callable[..., Column]:
@@ -67,6 +72,19 @@ def chunked(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_B
     pa.default_memory_pool().release_unused()
 
 
+def sketch(words: list[str], numbers: dict[str, int]) -> np.ndarray:
+    """The first of a text's word sequences in each of ``ORDERS``; ``numbers`` holds the words met so far."""
+    for word in words:
+        if word not in numbers:
+            numbers[word] = xxhash.xxh64_intdigest(word.encode())
+    found = np.array([numbers[w] for w in words] or [0], np.uint64)
+    sequences = np.zeros(max(len(found) - SEQUENCE + 1, 1), np.uint64)
+    for i in range(min(SEQUENCE, len(found))):
+        sequences = sequences * np.uint64(0x9E3779B97F4A7C15) + found[i:i + len(sequences)]
+    sequences ^= sequences >> np.uint64(31)
+    return (np.array([(sequences * order).min() for order in ORDERS]) >> np.uint64(1)).astype(np.int64)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as compact parquet in the shared work folder and read it back.
 

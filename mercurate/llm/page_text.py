@@ -22,16 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from mercurate.llm.common import chunk_number, stored_chunks, written
+from mercurate.llm.common import ORDERS, chunk_number, sketch, stored_chunks, written
 
 #: Words of a run that counts as long; a power of two.
 RUN = 8
 #: A run is boilerplate if, besides one page, more than this share of the host's pages have it.
 SHARE = 0.1
-#: Words of a sequence by which pages are compared.
-SEQUENCE = 4
-#: Multipliers that put a page's sequences in as many random orders. The chance that two pages have the same first one is the share of sequences they have in common.
-ORDERS = np.random.RandomState(7).randint(1, 1 << 62, 16, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 #: Where a block of text stands.
 OPEN, ARTICLE, MARKED = 0, 1, 2
 
@@ -197,23 +193,6 @@ def run_key(host: str, words: list[str]) -> int:
     return xxhash.xxh64_intdigest(" ".join([host, *words]).encode()) >> 1
 
 
-def sketch(host: str, words: list[str], numbers: dict[str, int]) -> np.ndarray:
-    """The first of a page's word sequences in each of ``ORDERS``, as numbers that only pages of the host can share.
-
-    ``numbers`` holds the words met so far.
-    """
-    for word in words:
-        if word not in numbers:
-            numbers[word] = xxhash.xxh64_intdigest(word.encode())
-    found = np.array([numbers[w] for w in words] or [0], np.uint64)
-    sequences = np.zeros(max(len(found) - SEQUENCE + 1, 1), np.uint64)
-    for i in range(min(SEQUENCE, len(found))):
-        sequences = sequences * np.uint64(0x9E3779B97F4A7C15) + found[i:i + len(sequences)]
-    sequences ^= sequences >> np.uint64(31)
-    first = np.array([(sequences * order).min() for order in ORDERS])
-    return ((first ^ np.uint64(run_key(host, []))) >> np.uint64(1)).astype(np.int64)
-
-
 def _runs(hosts: list[str], pages: list[list[tuple[str, int]]]) -> tuple[list[int], np.ndarray, np.ndarray]:
     """Keys of the runs of ``RUN`` words outside articles, and pairs of a run and a page that has it, as places in the lists."""
     numbers, tokens, words, owner, left = {}, [], [], [], []
@@ -287,7 +266,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", address_col: st
             found, hosts = [page_blocks(h.as_py()) for h in batch["html"]], batch["host"].to_pylist()
             keys, run_of, page_of = _runs(hosts, found)
             words: dict[str, int] = {}
-            sketches = [sketch(h, [w for t, p in page if p != MARKED for w in t.split()], words) for h, page in zip(hosts, found)]
+            sketches = [sketch([w for t, p in page if p != MARKED for w in t.split()], words) ^ run_key(h, []) for h, page in zip(hosts, found)]
             numbers = [xxhash.xxh64_intdigest("\n".join(t for t, _ in page).encode()) >> 1 for page in found]
             blocks = [[{"text": t, "place": p} for t, p in page if p != MARKED or any(q == OPEN for _, q in page)] for page in found]
             yield pa.RecordBatch.from_arrays([

@@ -1,16 +1,16 @@
 """Find and remove personal data, and the words that give it away.
 
 Addresses, IP numbers, card numbers and phone numbers are found by their form.
-A text can still reveal such an entity after its removal, by terms that stand
-near it again and again and rarely elsewhere. How much a term discloses is the
-pointwise mutual information of term and entity, as a share of the entity's own
-information content, estimated from the whole corpus.
+A text can still reveal such an entity after its removal, by terms that are in
+its texts again and again and rarely elsewhere, or that are part of an e-mail
+address. How much a term discloses is the pointwise mutual information of term
+and entity, as a share of the entity's own information content, estimated from
+the documents of the whole corpus.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -18,13 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercurate.llm.common import fresh_name, text_function, text_key, written
+from mercurate.llm.common import ORDERS, fresh_name, sketch, text_function, text_key, written
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Terms on each side of an entity that may disclose it.
-NEARBY = 5
-#: Distinct surroundings in which term and entity must occur together, so that copies of one text prove nothing.
-TOGETHER = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -36,7 +32,7 @@ _DIGIT = re.compile(r"[0-9]")
 _TERM = re.compile(r"[^\W\d_]{3,}")
 
 _SPAN = "struct<kind:string,start:int,end:int>"
-_FOUND = f"struct<spans:array<{_SPAN}>,near:array<struct<entity:string,around:string,term:string,place:string,start:int,end:int>>>"
+_FOUND = f"struct<spans:array<{_SPAN}>,entities:array<struct<entity:string,names:array<string>>>,terms:array<struct<term:string,start:int,end:int>>,sketch:array<bigint>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -73,27 +69,25 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[2])))
 
 
-def _nearby_terms(text: str, entities: list[tuple[int, int, str]]) -> Iterator[dict]:
-    """Terms around each entity, with the words next to both."""
-    terms = [m for m in _TERM.finditer(text) if not any(s < m.end() and m.start() < e for s, e, _ in entities)]
-    starts = [m.start() for m in terms]
-    words = ["", *(m[0].lower() for m in terms), ""]
-    for start, end, kind in entities:
-        after = bisect_left(starts, end)
-        before = bisect_left(starts, start)
-        entity = text[start:end].lower() if kind in ("email", "ip") else "".join(_DIGIT.findall(text[start:end]))
-        around = f"{words[before]} {words[after + 1]}"
-        for i in range(max(0, before - NEARBY), min(len(terms), after + NEARBY)):
-            yield {"entity": entity, "around": around, "term": words[i + 1], "place": f"{words[i]} {words[i + 2]}",
-                   "start": starts[i], "end": terms[i].end()}
-
-
 def _scan(texts: list) -> list[dict]:
-    found = []
+    """Each text's personal data; for texts with any, also the distinct entities, all terms and a sketch."""
+    found, numbers = [], {}
     for text in texts:
-        entities = find_entities(text or "")
-        found.append({"spans": [{"kind": k, "start": s, "end": e} for s, e, k in entities],
-                      "near": list(_nearby_terms(text, entities)) if entities else []})
+        spans = find_entities(text or "")
+        entities, terms = {}, []
+        for start, end, kind in spans:
+            form = text[start:end].lower()
+            entity = form if kind in ("email", "ip") else "".join(_DIGIT.findall(form))
+            entities[entity] = sorted(set(_TERM.findall(form.split("@")[0]))) if kind == "email" else []
+        if spans:
+            after = 0
+            for m in _TERM.finditer(text):
+                while after < len(spans) and spans[after][1] <= m.start():
+                    after += 1
+                if after == len(spans) or m.end() <= spans[after][0]:
+                    terms.append({"term": m[0].lower(), "start": m.start(), "end": m.end()})
+        found.append({"spans": [{"kind": k, "start": s, "end": e} for s, e, k in spans], "entities": [{"entity": e, "names": n} for e, n in entities.items()],
+                      "terms": terms, "sketch": sketch(text.split(), numbers).tolist() if spans else []})
     return found
 
 
@@ -112,32 +106,43 @@ def _document_counts(documents: DataFrame, text_col: str) -> DataFrame:
 def find_personal_data(documents: DataFrame, max_disclosure: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id``, ``text_hash`` and ``spans`` (kind, start, end), in order.
 
-    Kinds are ``email``, ``ip``, ``card``, ``phone`` and ``term``: a word near
-    an entity that discloses more than ``max_disclosure`` of the entity's
-    information. Starts and ends are code points. Null and empty texts have no
-    spans; repeated rows each get a row.
+    Kinds are ``email``, ``ip``, ``card``, ``phone`` and ``term``: a word that
+    discloses more than ``max_disclosure`` of an entity's information, wherever
+    it stands in the entity's texts. That a term comes with an entity is known
+    from two texts that are no near copies, or from the address itself. Starts
+    and ends are code points. Null and empty texts have no spans; repeated rows
+    each get a row.
     """
     scan = text_function(lambda: _scan, _FOUND)
     rows = written(documents.select(*text_key(id_col, text_col), scan(F.col(text_col)).alias("found")).select("id", "text_hash", "found.*"), "entities")
-    near = rows.select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.*")
-    together = written(near.groupBy("entity", "term").agg(F.count_distinct("place").alias("together")).where(
-        F.col("together") >= TOGETHER).join(near.groupBy("entity").agg(F.count_distinct("around").alias("occurs")), "entity"), "together")
+    holders = rows.where(F.size("entities") > 0).select("id", "text_hash", "terms", "sketch", F.explode("entities").alias("e")).select("*", "e.*").drop("e")
+    firsts = holders.select("entity", "text_hash", F.posexplode("sketch").alias("order", "first")).groupBy("entity", "order", "first").agg(F.min("text_hash").alias("text_hash"))
+    own = firsts.groupBy("entity", "text_hash").count().where(F.col("count") * 2 > len(ORDERS)).select("entity", "text_hash", F.lit(True).alias("own"))
+    own = written(own, "own_texts")
+    again = own.groupBy("entity").count().where("count > 1").select("entity", F.lit(True).alias("again"))
+    occurs = written(holders.groupBy("entity").agg(F.count("*").alias("occurs")).join(again, "entity", "left"), "occurs")
+    distinct = F.array_distinct("terms.term")
+    pairs = holders.join(occurs, "entity").join(own, ["entity", "text_hash"], "left").select(
+        "entity", "occurs", "names", F.when(F.col("own"), F.col("text_hash")).alias("own"),
+        F.explode(F.when(F.col("again"), distinct).otherwise(F.array_intersect(distinct, "names"))).alias("term"))
+    together = written(pairs.groupBy("entity", "term", "occurs").agg(
+        F.count("*").alias("together"), F.min("own").alias("least"), F.max("own").alias("largest"), F.max(F.array_contains("names", F.col("term"))).alias("named")).where(
+        F.col("named") | (F.col("least") < F.col("largest"))).select("entity", "term", "occurs", "together"), "together")
     if together.isEmpty():
         return rows.select("id", "text_hash", "spans")
     total = rows.count()
-    wanted = written(together.select("term").distinct(), "terms")
-    spread = _document_counts(documents, text_col).join(wanted, "term").groupBy("term").agg(F.sum("documents").alias("documents"))
-    given = F.least(F.col("together") / F.col("occurs"), F.lit(1.0))
-    shared = F.log2(given * total / F.col("documents"))
+    spread = _document_counts(documents, text_col).groupBy("term").agg(F.sum("documents").alias("documents"))
+    shared = F.log2(F.col("together") / F.col("occurs") * total / F.col("documents"))
     content = F.log2(F.lit(float(total)) / F.col("occurs"))
-    telling = written(together.join(spread, "term").where(shared > max_disclosure * content).select("entity", "term"), "telling")
-    terms = near.join(telling, ["entity", "term"]).groupBy("id", "text_hash").agg(
-        F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end")).alias("terms"))
-    terms = written(terms.select(F.struct("id", "text_hash").alias("key"), "terms"), "term_spans")
+    telling = written(together.join(spread, "term").where(shared > max_disclosure * content).groupBy("entity").agg(F.collect_list("term").alias("telling")), "telling")
+    marked = F.filter("terms", lambda t: F.array_contains("telling", t["term"]))
+    terms = holders.join(telling, "entity").select(F.struct("id", "text_hash").alias("key"), F.explode(marked).alias("t")).groupBy("key").agg(
+        F.collect_set(F.struct(F.lit("term").alias("kind"), F.col("t.start").alias("start"), F.col("t.end").alias("end"))).alias("found"))
+    terms = written(terms, "term_spans")
     place = F.array(*map(F.lit, KINDS))
     ordered = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.array_position(place, s["kind"]), s.alias("span"))))
     both = rows.withColumn("key", F.struct("id", "text_hash")).join(terms, "key", "left").withColumn(
-        "spans", F.concat("spans", F.coalesce("terms", F.array().cast(f"array<{_SPAN}>"))))
+        "spans", F.concat("spans", F.coalesce("found", F.array().cast(f"array<{_SPAN}>"))))
     return both.select("id", "text_hash", F.transform(ordered, lambda s: s["span"]).alias("spans"))
 
 

@@ -127,6 +127,19 @@ def test_terms_that_disclose_an_entity_are_found(spark):
     assert "[EMAIL]" in clean and "Zebulon" not in clean
 
 
+def test_disclosing_terms_go_from_the_whole_text(spark):
+    # People and addresses are made up for the test.
+    far = " ".join(WORDS)
+    rows = [(0, f"Zebulon came. {far} a1 b1 c1 write to box7@example.org today"), (1, f"we saw {far[::-1]} x9 box7@example.org and then Zebulon left"),
+            (2, f"Quillon wrote {far} once, ask quillon.info@example.org"), (3, f"Unique words {far} and nobody7@example.org")]
+    rows += [(i, f"{far} {far[::-1]} info we saw came left write today and then once ask wrote {i}") for i in range(4, 80)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.remove_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert clean[0] == rows[0][1].replace("Zebulon", "[TERM]").replace("box7@example.org", "[EMAIL]")
+    assert clean[1] == rows[1][1].replace("Zebulon", "[TERM]").replace("box7@example.org", "[EMAIL]")
+    assert clean[2] == rows[2][1].replace("Quillon", "[TERM]").replace("quillon.info@example.org", "[EMAIL]")
+    assert clean[3] == rows[3][1].replace("nobody7@example.org", "[EMAIL]")
+
+
 def test_archives_round_trip_and_damage_shows(spark, tmp_path):
     rows = [(1, "http://a/", "same"), (2, None, "same"), (3, "http://b/", None), (None, "http://c/", "é" * 300_000)]
     archives = warc.write_archives(spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(1), str(tmp_path))
