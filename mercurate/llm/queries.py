@@ -15,6 +15,7 @@ from mercurate.llm.byte_bpe import decoded, encode, read_ranks
 from mercurate.llm.common import table
 from mercurate.llm.decontaminate import with_passages
 from mercurate.llm.language import address_parts, fit_text_model, identify_languages
+from mercurate.llm.licenses import find_licenses
 from mercurate.llm.lm_score import cross_entropy_difference
 from mercurate.llm.page_text import extract_main_text
 from mercurate.llm.personal_data import KINDS, find_personal_data
@@ -122,3 +123,19 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page."""
     texts = extract_main_text(table(spark, sf_dir, "pages"))
     return texts.select(F.col("id").alias("page_id"), F.col("address").alias("url"), "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices and copyright statements of every document.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the
+    phrases that are always reported; ``labels`` has what the other rules found too.
+    """
+    found = find_licenses(table(spark, sf_dir, "documents")).withColumn("base", F.filter("matches", lambda m: m["always"]))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"), labels("base").alias("base_labels"), labels("matches").alias("labels"), F.col("confidence").alias("score"))
