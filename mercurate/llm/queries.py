@@ -20,6 +20,7 @@ from mercurate.llm.lm_score import cross_entropy_difference
 from mercurate.llm.page_text import extract_main_text
 from mercurate.llm.personal_data import KINDS, find_personal_data
 from mercurate.llm.quality import quality_verdicts
+from mercurate.llm.search import search
 from mercurate.llm.simhash import near_duplicate_groups
 from mercurate.llm.token_counts import read_vocabulary, token_count
 from mercurate.llm.warc import read_archives, write_archives
@@ -139,3 +140,9 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.first_word").alias("first_word"),
         F.array_max("base.first_word").alias("last_word"), labels("base").alias("base_labels"), labels("matches").alias("labels"), F.col("confidence").alias("score"))
+
+
+def benchmark_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    found = search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), top=10)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
