@@ -35,7 +35,7 @@ QUERY_BYTES = 8 << 20
 #: Documents of a bucket.
 BUCKET = 2048
 #: A query's weightiest words, whose values bound a document's score.
-FOCUS = 4
+FOCUS = 24
 #: The share of documents, those with the longest vectors, that give each query its first threshold.
 FIRST_SHARE = 0.01
 
@@ -104,35 +104,43 @@ def _vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return edges - edges[0], words.flatten().to_numpy(), impacts.flatten().to_numpy()
 
 
-def bucket_scores(query: Query, edges: np.ndarray, words: np.ndarray, impacts: np.ndarray, lengths: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Documents of a bucket that reach the query's threshold, and their scores.
-
-    ``row`` holds a zero for every word number, and does so again on return.
-    """
-    total = query.weights.sum()
-    near = np.arange(len(lengths))
-    if math.sqrt(total) * lengths.max() * (1 + 1e-9) < query.threshold:
-        return near[:0], near[:0]
-    focus = query.words[:FOCUS]
-    row[focus] = query.weights[:FOCUS]
-    known = row[words]
-    row[focus] = 0
-    at = np.flatnonzero(known)
-    owner, part = np.searchsorted(edges, at, "right") - 1, known[at] * impacts[at].astype(float)
-    exact = np.bincount(owner, part, len(lengths))
-    squares = np.bincount(owner, part * impacts[at], len(lengths))
-    rest = np.sqrt(np.maximum(lengths**2 * (1 + 1e-9) - squares, 0) * (total - query.weights[:FOCUS].sum()))
-    near = near[(exact + rest) * (1 + 1e-9) >= query.threshold]
-    sizes = edges[near + 1] - edges[near]
-    if not sizes.sum():
-        return near[:0], near[:0]
-    starts = np.cumsum(sizes) - sizes
-    flat = np.arange(sizes.sum()) + np.repeat(edges[near] - starts, sizes)
-    row[query.words] = query.weights
-    scores = np.add.reduceat(row[words[flat]] * impacts[flat], starts)
-    row[query.words] = 0
-    good = scores >= query.threshold
-    return near[good], scores[good]
+class Bucket:
+    """Vectors of about the same length, also filed by word."""
+
+    def __init__(self, batch: pa.RecordBatch, vocabulary: int):
+        self.edges, self.words, self.impacts = _vectors(batch)
+        self.lengths, self.ids = batch["length"].to_numpy(), batch["id"]
+        self.longest = self.lengths.max()
+        self.by_word = np.argsort(self.words, kind="stable")
+        self.starts = np.searchsorted(self.words[self.by_word], np.arange(vocabulary + 2))
+        self.owners = np.repeat(np.arange(len(batch)), np.diff(self.edges))[self.by_word]
+
+    def scores(self, query: Query, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Documents that reach the query's threshold, and their scores.
+
+        ``row`` holds a zero for every word number, and does so again on return.
+        """
+        total, none = query.weights.sum(), np.empty(0, np.int64)
+        if math.sqrt(total) * self.longest * (1 + 1e-9) < query.threshold:
+            return none, none
+        known, squares = np.zeros(len(self.lengths)), np.zeros(len(self.lengths))
+        for word, weight in zip(query.words[:FOCUS].tolist(), query.weights[:FOCUS].tolist()):
+            at = slice(self.starts[word], self.starts[word + 1])
+            impacts = self.impacts[self.by_word[at]].astype(float)
+            known[self.owners[at]] += weight * impacts
+            squares[self.owners[at]] += weight * impacts**2
+        rest = np.sqrt(np.maximum(self.lengths**2 * (1 + 1e-9) - squares, 0) * (total - query.weights[:FOCUS].sum()))
+        near = np.flatnonzero((known + rest) * (1 + 1e-9) >= query.threshold)
+        if not len(near):
+            return none, none
+        sizes = self.edges[near + 1] - self.edges[near]
+        starts = np.cumsum(sizes) - sizes
+        flat = np.arange(sizes.sum()) + np.repeat(self.edges[near] - starts, sizes)
+        row[query.words] = query.weights
+        scores = np.add.reduceat(row[self.words[flat]] * self.impacts[flat], starts)
+        row[query.words] = 0
+        good = scores >= query.threshold
+        return near[good], scores[good]
 
 
 def best_documents(vectors: DataFrame, queries: list[Query], top: int, vocabulary: int, query_type: DataType) -> DataFrame:
@@ -149,16 +157,14 @@ def best_documents(vectors: DataFrame, queries: list[Query], top: int, vocabular
         asked, best = list(shared.value), [[] for _ in shared.value]
         for batch in batches:
             for first in range(0, len(batch), BUCKET):
-                bucket = batch.slice(first, BUCKET)
-                edges, words, impacts = _vectors(bucket)
-                lengths, ids = bucket["length"].to_numpy(), bucket["id"]
+                bucket = Bucket(batch.slice(first, BUCKET), vocabulary)
                 for k, query in enumerate(asked):
-                    near, scores = bucket_scores(query, edges, words, impacts, lengths, row)
+                    near, scores = bucket.scores(query, row)
                     if len(near) > top:
                         least = np.partition(scores, len(scores) - top)[len(scores) - top]
                         near, scores = near[scores >= least], scores[scores >= least]
                     if len(near):
-                        best[k] = sorted([*best[k], *zip(scores.tolist(), ids.take(pa.array(near)).to_pylist())], key=order)[:top]
+                        best[k] = sorted([*best[k], *zip(scores.tolist(), bucket.ids.take(pa.array(near)).to_pylist())], key=order)[:top]
                         if len(best[k]) == top:
                             asked[k] = query._replace(threshold=max(query.threshold, best[k][-1][0]))
         found = [(query.id, document, score) for query, rows in zip(asked, best) for score, document in rows]
