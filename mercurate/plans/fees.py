@@ -28,6 +28,7 @@ from mercurate.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_boun
 from mercurate.operators.windows import desc_nulls_last, latest_per_key
 from mercurate.plans.common import DEFAULT_RUN_TIME, date_lit, publish_and_read, stored, ts_lit
 from mercurate.session import scratch_path
+from mercurate.sources import catalog
 from mercurate.sources.tables import load, publish, scan_table, table_exists
 
 FEE_KEYS = ["internal_mid", "period", "fee_id"]
@@ -155,8 +156,15 @@ def load_latest_outlet_fees(spark: SparkSession, root: str, now: dt.datetime = D
     from ``root`` (or the versioned ``target`` when it already exists), and
     publishes the next stage state to ``target``. Rerunning with the same
     ``now`` on the published state changes nothing.
+
+    A ``target`` of the catalog that is partitioned by ``period`` is changed in
+    place: only the periods of the day's fees are read and written.
     """
     raw, dim = _inputs(spark, root, "raw_outlet_fees", "fee_categories")
+    if target and catalog.partition_columns(spark, target) == ["period"]:
+        source = materialize(fee_load_source(raw, dim))
+        catalog.merge_partitions(target, source, lambda stage: merge_fee_load(stage, source, now))
+        return scan_table(spark, target).select(*STAGE_FEE_COLUMNS)
     stage = stored(spark, root, "stage_outlet_fees", target)
     return publish_and_read(spark, next_stage_after_load(raw, dim, stage, now), target, "stage_outlet_fees")
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from mercurate.functions.render import row_text
 from mercurate.plans.common import DEFAULT_RUN_TIME, ts_lit
 from mercurate.session import scratch_path
+from mercurate.sources import catalog
+from mercurate.sources.catalog import is_name
 from mercurate.sources.tables import create_table, list_names, load, scan_table, table_exists, write_append, write_overwrite
 
 ERROR_COLUMN = "meta_validation_errors"
@@ -22,7 +24,9 @@ REPORT_COLUMNS = ["table_name", "value", ERROR_COLUMN, "timestamp"]
 
 
 def list_tables(spark: SparkSession, root: str, prefix: str = "raw_") -> list[str]:
-    """Names of the tables in ``root`` starting with ``prefix`` (case-sensitive), sorted."""
+    """Names of the tables in ``root`` (a folder or a schema of the catalog) starting with ``prefix`` (case-sensitive), sorted."""
+    if is_name(root):
+        return catalog.list_tables(spark, root, prefix)
     names = []
     for name in list_names(spark, root):
         if name.endswith(".parquet"):

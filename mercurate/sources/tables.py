@@ -1,7 +1,8 @@
 """Reading and publishing tables.
 
-A *table* here is a folder on any Hadoop-compatible file system. Two layouts
-are understood:
+A *table* here is a name in the session's catalog (see
+:mod:`mercurate.sources.catalog`) or a folder on any Hadoop-compatible file
+system. Two layouts of folders are understood:
 
 * a plain parquet folder or file, as delivered by upstream systems;
 * a versioned folder written by :func:`publish`, holding hidden version
@@ -22,6 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mercurate.operators.sizing import materialize
+from mercurate.sources import catalog
+from mercurate.sources.catalog import is_name
+
 VERSION_PREFIX = "_v"
 COMMIT_MARKER = "_COMMITTED"
 
@@ -64,26 +69,30 @@ def current_version_path(spark: SparkSession, table: str) -> str | None:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    if is_name(table):
+        return spark.catalog.tableExists(table)
     return current_version_path(spark, table) is not None or path_exists(spark, table)
 
 
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read a whole table, plain or versioned.
+    """Read a whole table: by name, or from its folder, plain or versioned.
 
     Column pruning and filter pushdown reach the parquet scan as usual,
-    because this is an ordinary ``spark.read.parquet``.
+    because this is an ordinary ``spark.table`` or ``spark.read.parquet``.
     """
+    if is_name(table):
+        return spark.table(table)
     version = current_version_path(spark, table)
     return spark.read.parquet(version or table)
 
 
 def table_in(root: str, name: str) -> str:
-    """Location of table ``name`` inside a folder of tables."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    """Table ``name`` of a folder of tables, or of a schema of the catalog."""
+    return f"{root}.{name}" if is_name(root) else f"{root.rstrip('/')}/{name}.parquet"
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of tables (``<root>/<name>.parquet``)."""
+    """Read table ``name`` from a folder of tables (``<root>/<name>.parquet``) or a schema (``<root>.<name>``)."""
     return scan_table(spark, table_in(root, name))
 
 
@@ -120,7 +129,8 @@ def align_to(df: DataFrame, schema: StructType, fill_missing: bool = True) -> Da
 # --------------------------------------------------------------------------
 
 
-def _next_version_name(spark: SparkSession, table: str) -> str:
+def next_version_name(spark: SparkSession, table: str) -> str:
+    """Name of the folder that the next published version will have."""
     fs, jpath = hadoop_fs(spark, table)
     highest = 0
     if fs.exists(jpath):
@@ -137,9 +147,14 @@ def publish(df: DataFrame, table: str, *, partition_by: list[str] | None = None)
     The data lands in a new hidden version folder; the commit marker is
     written only after Spark's job commit succeeded, so readers switch from
     the complete old state to the complete new one. Returns the version path.
+
+    For a table name the new folder becomes the table's location. A named table
+    with partitions is changed in place instead, and its name is returned.
     """
     spark = df.sparkSession
-    version = f"{table.rstrip('/')}/{_next_version_name(spark, table)}"
+    if is_name(table):
+        return _publish_name(df, table)
+    version = f"{table.rstrip('/')}/{next_version_name(spark, table)}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -150,6 +165,20 @@ def publish(df: DataFrame, table: str, *, partition_by: list[str] | None = None)
     return version
 
 
+def _publish_name(df: DataFrame, name: str) -> str:
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        df = align_to(df, spark.table(name).schema)
+    if catalog.partition_columns(spark, name):
+        df = materialize(df)
+        catalog.replace_partitions(df, name)
+        catalog.drop_other_partitions(df, name)
+        return name
+    version = publish(df, catalog.data_folder(spark, name))
+    catalog.point_to(spark, name, version, df.schema)
+    return version
+
+
 def create_table(df: DataFrame, table: str) -> str:
     """Create a versioned table holding ``df``; the location must be new."""
     if table_exists(df.sparkSession, table):
@@ -182,6 +211,9 @@ def write_append(df: DataFrame, table: str) -> str:
     spark = df.sparkSession
     target = _require_table(spark, table)
     aligned = align_to(df, target.schema)
+    if is_name(table):
+        aligned.write.insertInto(table)
+        return table
     location = current_version_path(spark, table) or table
     aligned.write.mode("append").parquet(location)
     return location

@@ -21,7 +21,7 @@ from mercurate.functions.render import row_text
 from mercurate.operators.filters import require_not_null
 from mercurate.operators.sizing import materialize
 from mercurate.plans import fees, pl_history
-from mercurate.sources.tables import path_exists, publish, scan_table, table_exists
+from mercurate.sources.tables import current_version_path, list_names, next_version_name, path_exists, publish, scan_table, table_exists
 from mercurate.sources.typed import RAW_FEE_SCHEMA, RAW_MANAGER_SCHEMA, RAW_PL_SCHEMA, check_files
 
 
@@ -178,7 +178,7 @@ def stream_manager_changes(spark: SparkSession, landing: str, state: str, trigge
         apply_manager_batch(_checked(batch, RAW_MANAGER_SCHEMA), current)
 
     _run(stream.writeStream.foreachBatch(each), f"{state}/checkpoint", trigger_once)
-    return scan_table(spark, current)
+    return _latest(spark, current, "relationship_manager_id string, name string, team string, meta_insert_timestamp timestamp_ntz")
 
 
 # --------------------------------------------------------------------------
@@ -203,7 +203,8 @@ def stream_validation_errors(spark: SparkSession, landings: dict[str, tuple[str,
             f"{state}/checkpoint_{name}", trigger_once,
         )
     # Each folder is read by itself: Spark then follows its commit log, which leaves out files of killed attempts.
-    found = [spark.read.parquet(f"{error_table}/table_name={name}").withColumn("table_name", F.lit(name)) for name in landings]
+    routed = spark.read.schema("row_text string, meta_validation_errors string")
+    found = [routed.parquet(f"{error_table}/table_name={name}").withColumn("table_name", F.lit(name)) for name in landings]
     return reduce(DataFrame.unionByName, found).select("table_name", "row_text", "meta_validation_errors")
 
 
@@ -219,24 +220,65 @@ def fee_changes(batch: DataFrame) -> DataFrame:
     return rows.groupBy(*fees.FEE_KEYS, F.to_date(fees.LOAD_TIME).alias("load_day")).agg(best).select(*fees.FEE_KEYS, "best.*")
 
 
+#: Micro-batches whose changes readers add to the stored table, before they are folded into it.
+FOLD_AFTER = 32
+
+
+def _changes_folder(spark: SparkSession, state: str) -> str:
+    """Where changes go that the stage table's current version lacks."""
+    version = current_version_path(spark, f"{state}/stage_outlet_fees")
+    return f"{state}/changes/{version.rpartition('_')[2] if version else 'v0'}"
+
+
+def _pending_fees(spark: SparkSession, folder: str) -> DataFrame | None:
+    return spark.read.parquet(folder).drop("batch") if path_exists(spark, folder) else None
+
+
+def stored_fees(spark: SparkSession, state: str, dim: DataFrame, initial_stage: DataFrame) -> DataFrame:
+    """The stage fee table with every micro-batch committed so far; it may be read while the stream runs.
+
+    These are the rows of the current version, updated and extended by the load
+    days that came after it.
+    """
+    stage = f"{state}/stage_outlet_fees"
+    stored = scan_table(spark, stage) if table_exists(spark, stage) else initial_stage
+    pending = _pending_fees(spark, _changes_folder(spark, state))
+    return stored if pending is None else fees.apply_replay(stored, materialize(fees.replay_source(pending, dim)))
+
+
+def fold_fee_changes(spark: SparkSession, state: str, dim: DataFrame, initial_stage: DataFrame) -> None:
+    """Publish a version of the stage table that holds all pending load days but the last, which may go on.
+
+    The last day's changes are copied to the next version's folder first, so
+    that readers see the same fees before and after the version appears.
+    """
+    stage, folder = f"{state}/stage_outlet_fees", _changes_folder(spark, state)
+    pending = _pending_fees(spark, folder).withColumn("load_day", F.to_date(fees.LOAD_TIME))
+    last = pending.agg(F.max("load_day")).first()[0]
+    stored = scan_table(spark, stage) if table_exists(spark, stage) else initial_stage
+    following = f"{state}/changes/{next_version_name(spark, stage).rpartition('_')[2]}"
+    open_day = F.col("load_day") == F.lit(last)
+    pending.where(open_day).drop("load_day").write.mode("overwrite").parquet(f"{following}/batch=-1")
+    publish(fees.apply_replay(stored, materialize(fees.replay_source(pending.where(~open_day), dim))), stage)
+
+
 def stream_outlet_fee_loads(spark: SparkSession, landing: str, dim: DataFrame, initial_stage: DataFrame,
                             state: str, trigger_once: bool = True) -> DataFrame:
     """Keep the stage fee table upserted as each day's raw fee files land.
 
-    Every micro-batch adds its reduced rows to a change table; the stage table
-    is published once per trigger, from the initial stage and all changes. A
-    day may come in several files, and a batch may be repeated after a stop:
-    winners are chosen over the whole change table, where equal rows count once.
+    Every micro-batch writes the winning rows of its load day to a folder of its
+    own, which a repeated batch writes again. From then on :func:`stored_fees`
+    has them. After ``FOLD_AFTER`` batches the changes go into the stored table,
+    so that neither a batch nor a reader has to go through all changes ever
+    made. Only changes of batches that Spark has recorded as done are folded in.
     """
-    stage, changes = f"{state}/stage_outlet_fees", f"{state}/changes"
-    stream = read_landing(spark, landing, RAW_FEE_SCHEMA)
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        fee_changes(_checked(batch, RAW_FEE_SCHEMA)).write.mode("append").parquet(changes)
-
-    _run(stream.writeStream.foreachBatch(each), f"{state}/checkpoint", trigger_once)
-    if not path_exists(spark, changes):
-        return initial_stage
-    source = materialize(fees.replay_source(spark.read.parquet(changes), dim))
-    publish(fees.apply_replay(initial_stage, source), stage)
-    return scan_table(spark, stage)
+        folder = _changes_folder(spark, state)
+        done = [n for n in list_names(spark, folder) if n != f"batch={batch_id}"] if path_exists(spark, folder) else []
+        if len(done) >= FOLD_AFTER and f"batch={batch_id}" not in list_names(spark, folder):
+            fold_fee_changes(spark, state, dim, initial_stage)
+            folder = _changes_folder(spark, state)
+        fee_changes(_checked(batch, RAW_FEE_SCHEMA)).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    _run(read_landing(spark, landing, RAW_FEE_SCHEMA).writeStream.foreachBatch(each), f"{state}/checkpoint", trigger_once)
+    return stored_fees(spark, state, dim, initial_stage)

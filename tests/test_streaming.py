@@ -5,8 +5,11 @@ import decimal
 import os
 import time
 
-from mercurate.plans import pl_history
-from mercurate.sources.typed import RAW_MANAGER_SCHEMA, RAW_PL_SCHEMA
+import pytest
+
+from mercurate.plans import fees, pl_history
+from mercurate.sources.tables import current_version_path, load
+from mercurate.sources.typed import RAW_FEE_SCHEMA, RAW_MANAGER_SCHEMA, RAW_PL_SCHEMA
 from mercurate.streaming import jobs
 
 from support import assert_same_rows
@@ -74,8 +77,6 @@ def test_manager_stream_keeps_newest_row_per_id_after_restart(spark, tmp_path):
 
 
 def test_landed_file_missing_a_column_fails_the_stream(spark, tmp_path):
-    import pytest
-
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
     rows = [("k", "n", "t", dt.datetime(2024, 5, 1), None)]
@@ -84,3 +85,45 @@ def test_landed_file_missing_a_column_fails_the_stream(spark, tmp_path):
     os.rename(os.path.join(landing, "_tmp", part), os.path.join(landing, "m1.parquet"))
     with pytest.raises(Exception, match="missing column team"):
         jobs.stream_manager_changes(spark, landing, str(tmp_path / "state"))
+
+
+def fee_days(count: int) -> list[list[tuple]]:
+    """Made-up fee files, two a day: keys that return, change and come late."""
+    t, files = dt.datetime, []
+    for day in range(1, count + 1):
+        for part in (0, 1):
+            rows = [(f"m{k}", "202401", 1, D(day * 10 + k), f"f{day}{part}", t(2024, 1, day, 9 - part * 5 + k), None) for k in range(4) if (day + part + k) % 3]
+            files.append(rows + [(None, "202401", 1, D(1), "f", t(2024, 1, day, 1), None), ("m9", "202401", 2, D(day), "f", None, None)])
+    return files
+
+
+@pytest.mark.parametrize("fold_after", [2, 3, 32])
+def test_each_fee_day_shows_once_its_batch_is_done(spark, small, tmp_path, monkeypatch, fold_after):
+    monkeypatch.setattr(jobs, "FOLD_AFTER", fold_after)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    dim = load(spark, small, "fee_categories")
+    stage = spark.createDataFrame(
+        [("m1", "202401", 1, D(5), None, None, None, dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 3))],
+        "internal_mid string, period string, fee_id long, fee_value decimal(18,2), fee_category_l1 string, fee_category_l2 string, "
+        "fee_category_l3 string, insert_timestamp timestamp_ntz, update_timestamp timestamp_ntz")
+    files = fee_days(4)
+    for stop in (3, 8):
+        for k in range(0 if stop == 3 else 3, stop):
+            land(spark, landing, f"f{k}", files[k], RAW_FEE_SCHEMA, k)
+        got = jobs.stream_outlet_fee_loads(spark, landing, dim, stage, state)
+        raw = spark.createDataFrame([r for f in files[:stop] for r in f], RAW_FEE_SCHEMA)
+        assert_same_rows(got, fees.backfill_fee_loads(spark, raw, dim, stage, str(tmp_path / f"replay{stop}"), 1).collect())
+        assert_same_rows(jobs.stored_fees(spark, state, dim, stage), got.collect())
+    assert (current_version_path(spark, f"{state}/stage_outlet_fees") is not None) == (fold_after < 8)
+
+
+def test_streams_without_rows_give_empty_tables(spark, small, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    managers = jobs.stream_manager_changes(spark, landing, str(tmp_path / "managers"))
+    assert (managers.count(), managers.columns) == (0, ["relationship_manager_id", "name", "team", "meta_insert_timestamp"])
+    errors = jobs.stream_validation_errors(spark, {"raw_pl_history": (landing, RAW_PL_SCHEMA)}, str(tmp_path / "errors"), str(tmp_path / "state"))
+    assert (errors.count(), errors.columns) == (0, ["table_name", "row_text", "meta_validation_errors"])
+    stage = load(spark, small, "stage_outlet_fees")
+    assert jobs.stream_outlet_fee_loads(spark, landing, load(spark, small, "fee_categories"), stage, str(tmp_path / "fees")).count() == stage.count()
