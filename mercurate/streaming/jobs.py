@@ -1,19 +1,18 @@
 """Structured Streaming versions of the loads: files arrive, tables follow.
 
 Each job reads a landing folder of parquet files as a stream with a
-declared schema and a checkpoint folder. Durable progress comes from two
-places: Spark's checkpoint records which files were processed, and every
-``foreachBatch`` step is idempotent, so a micro-batch replayed after a stop
-(Spark re-runs the last batch when its commit was not recorded) gives the
-same tables. State tables are published as versions
-(:mod:`mercurate.sources.tables`), never modified in place.
+declared schema and a checkpoint folder, in which Spark records the files that
+were processed. After a stop it repeats the last batch if that was not recorded
+as done; a repeated batch writes the same changes to the same place
+(:mod:`mercurate.streaming.changes`), so the tables stay the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +20,8 @@ from mercurate.functions.render import row_text
 from mercurate.operators.filters import require_not_null
 from mercurate.operators.sizing import materialize
 from mercurate.plans import fees, pl_history
-from mercurate.sources.tables import current_version_path, list_names, next_version_name, path_exists, publish, scan_table, table_exists
 from mercurate.sources.typed import RAW_FEE_SCHEMA, RAW_MANAGER_SCHEMA, RAW_PL_SCHEMA, check_files
+from mercurate.streaming.changes import StreamedTable
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -55,17 +54,10 @@ def _run(query_builder, checkpoint: str, trigger_once: bool) -> None:
             raise query.exception()
 
 
-def _latest(spark: SparkSession, table: str, empty_schema) -> DataFrame:
-    if table_exists(spark, table):
-        return scan_table(spark, table)
-    return spark.createDataFrame([], empty_schema)
-
-
-def _null_safe(cols: list[str], left: str, right: str) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond
+def _combined(streamed: StreamedTable, reduced: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """Stored rows and waiting changes, reduced as each of them was before; None if there are neither."""
+    parts = [part for part in (streamed.stored(), streamed.changes()) if part is not None]
+    return reduced(reduce(DataFrame.unionByName, parts)) if parts else None
 
 
 # --------------------------------------------------------------------------
@@ -73,75 +65,32 @@ def _null_safe(cols: list[str], left: str, right: str) -> Column:
 # --------------------------------------------------------------------------
 
 
-def _pl_rank() -> Column:
-    """Larger is newer: load time (NULL lowest), value (NULL lowest), file name."""
-    return F.struct(
-        F.col("meta_insert_timestamp").isNotNull(), F.col("meta_insert_timestamp"),
-        F.col("value").isNotNull(), F.col("value"), F.col("meta_file_name"),
-    )
-
-
-WINNER_COLUMNS = ["internal_mid", "period", "value", "meta_file_name", "meta_insert_timestamp"]
+def newest_pl_rows(streamed: StreamedTable) -> DataFrame | None:
+    """The newest raw row of every key that has come in so far."""
+    return _combined(streamed, pl_history.latest_pl_rows)
 
 
-def apply_pl_batch(batch: DataFrame, initial_stage: DataFrame, core: str, winners: str) -> None:
-    """Fold one batch of raw P&L rows into the stored table.
-
-    ``winners`` keeps the best row seen per key (NULL keys grouped). Only
-    keys whose winner improved touch ``core`` (the stored rows, updated or
-    inserted by non-NULL key). NULL-key groups never match stored rows, so
-    their single inserted row is the current winner itself. ``core`` is
-    published before ``winners``: a replayed batch finds the same
-    improvements and writes the same values again.
-    """
-    spark = batch.sparkSession
-    keys = pl_history.PL_KEYS
-    best = (
-        batch.groupBy(*keys).agg(F.max(F.struct(_pl_rank().alias("r"), *[F.col(c) for c in WINNER_COLUMNS])).alias("w"))
-        .select(*[F.col(f"w.{c}").alias(c) for c in WINNER_COLUMNS], F.col("w.r").alias("rank"))
-    )
-    old = _latest(spark, winners, "internal_mid string, period string, value decimal(18,2), "
-                  "meta_file_name string, meta_insert_timestamp timestamp_ntz")
-    old_ranked = old.select(*WINNER_COLUMNS, _pl_rank().alias("rank"))
-    improved = materialize(
-        best.alias("n").join(old_ranked.alias("o"), _null_safe(keys, "n", "o"), "left")
-        .where(F.col("o.rank").isNull() | (F.col("n.rank") > F.col("o.rank")))
-        .select(*[F.col(f"n.{c}").alias(c) for c in WINNER_COLUMNS])
-    )
-    current_core = scan_table(spark, core) if table_exists(spark, core) else initial_stage
-    non_null = improved.where(F.col("internal_mid").isNotNull() & F.col("period").isNotNull())
-    publish(pl_history.upsert_pl(current_core, non_null), core)
-    fresh = improved.withColumn("__fresh", F.lit(True))
-    merged = old.alias("o").join(fresh.alias("n"), _null_safe(keys, "o", "n"), "full_outer").select(
-        *[F.when(F.col("n.__fresh").isNotNull(), F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-          for c in WINNER_COLUMNS]
-    )
-    publish(materialize(merged), winners)
-
-
-def stored_pl(spark: SparkSession, core: str, winners: str) -> DataFrame:
-    """The stored P&L table: core rows plus the inserted NULL-key winners."""
-    null_key = scan_table(spark, winners).where(F.col("internal_mid").isNull() | F.col("period").isNull())
-    return scan_table(spark, core).unionByName(null_key.select(*pl_history.STAGE_PL_COLUMNS))
+def stored_pl(streamed: StreamedTable, initial_stage: DataFrame) -> DataFrame:
+    """The stored P&L table with every micro-batch so far; it may be read while the stream runs."""
+    newest = newest_pl_rows(streamed)
+    return initial_stage.select(*pl_history.STAGE_PL_COLUMNS) if newest is None else pl_history.upsert_pl(initial_stage, newest)
 
 
 def stream_pl_history_upsert(spark: SparkSession, landing: str, initial_stage: DataFrame, state: str,
                              trigger_once: bool = True, files_per_batch: int = 16) -> DataFrame:
     """Keep the stored P&L table upserted from raw P&L files as they land.
 
-    Within a batch only the best row per key matters, so several files may
-    share a micro-batch without changing the result.
+    A batch is reduced to its newest row per key, and these rows are what is
+    kept: the newest row of a key is the newest of its batches' newest rows.
     """
-    core, winners = f"{state}/stage_pl_history", f"{state}/pl_winners"
-    stream = read_landing(spark, landing, RAW_PL_SCHEMA, files_per_batch)
+    streamed = StreamedTable(spark, f"{state}/newest_pl_rows")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_pl_batch(_checked(batch, RAW_PL_SCHEMA), initial_stage, core, winners)
+        newest = pl_history.latest_pl_rows(_checked(batch, RAW_PL_SCHEMA))
+        streamed.add(newest, batch_id, lambda waiting: (newest_pl_rows(streamed), None))
 
-    _run(stream.writeStream.foreachBatch(each), f"{state}/checkpoint", trigger_once)
-    if not table_exists(spark, core):
-        return initial_stage.select(*pl_history.STAGE_PL_COLUMNS)
-    return stored_pl(spark, core, winners)
+    _run(read_landing(spark, landing, RAW_PL_SCHEMA, files_per_batch).writeStream.foreachBatch(each), f"{state}/checkpoint", trigger_once)
+    return stored_pl(streamed, initial_stage)
 
 
 # --------------------------------------------------------------------------
@@ -149,36 +98,36 @@ def stream_pl_history_upsert(spark: SparkSession, landing: str, initial_stage: D
 # --------------------------------------------------------------------------
 
 
-def apply_manager_batch(batch: DataFrame, current: str) -> None:
-    """Keep, per id, the last row by (load time, name, team), NULLs lowest.
+MANAGER_COLUMNS = ["relationship_manager_id", "name", "team", "meta_insert_timestamp"]
 
-    Taking the greater of the stored and the incoming row is idempotent and
-    order-free, so late rows with an older time never win and a replayed
-    batch changes nothing.
-    """
-    spark = batch.sparkSession
-    order = F.struct("meta_insert_timestamp", "name", "team")
-    cols = ["relationship_manager_id", "name", "team", "meta_insert_timestamp"]
-    incoming = batch.select(*cols)
-    if table_exists(spark, current):
-        incoming = incoming.unionByName(scan_table(spark, current).select(*cols))
-    state = incoming.groupBy("relationship_manager_id").agg(F.max(order).alias("w")).select(
-        "relationship_manager_id", "w.name", "w.team", "w.meta_insert_timestamp"
-    )
-    publish(materialize(state), current)
+
+def last_manager_rows(rows: DataFrame) -> DataFrame:
+    """Per id, the last row by (load time, name, team), NULLs lowest."""
+    last = F.max(F.struct("meta_insert_timestamp", "name", "team")).alias("last")
+    return rows.groupBy("relationship_manager_id").agg(last).select("relationship_manager_id", "last.*").select(*MANAGER_COLUMNS)
+
+
+def current_managers(streamed: StreamedTable) -> DataFrame:
+    """The current row of every manager so far; it may be read while the stream runs."""
+    rows = _combined(streamed, last_manager_rows)
+    empty = "relationship_manager_id string, name string, team string, meta_insert_timestamp timestamp_ntz"
+    return streamed.spark.createDataFrame([], empty) if rows is None else rows
 
 
 def stream_manager_changes(spark: SparkSession, landing: str, state: str, trigger_once: bool = True,
                            files_per_batch: int = 16) -> DataFrame:
-    """Apply raw manager deliveries, as they land, to a current-state table keyed by id."""
-    current = f"{state}/relationship_managers"
-    stream = read_landing(spark, landing, RAW_MANAGER_SCHEMA, files_per_batch)
+    """Apply raw manager deliveries, as they land, to a current-state table keyed by id.
+
+    Late rows with an older time never win, whatever batch they come in.
+    """
+    streamed = StreamedTable(spark, f"{state}/relationship_managers")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_manager_batch(_checked(batch, RAW_MANAGER_SCHEMA), current)
+        rows = last_manager_rows(_checked(batch, RAW_MANAGER_SCHEMA))
+        streamed.add(rows, batch_id, lambda waiting: (current_managers(streamed), None))
 
-    _run(stream.writeStream.foreachBatch(each), f"{state}/checkpoint", trigger_once)
-    return _latest(spark, current, "relationship_manager_id string, name string, team string, meta_insert_timestamp timestamp_ntz")
+    _run(read_landing(spark, landing, RAW_MANAGER_SCHEMA, files_per_batch).writeStream.foreachBatch(each), f"{state}/checkpoint", trigger_once)
+    return current_managers(streamed)
 
 
 # --------------------------------------------------------------------------
@@ -220,65 +169,32 @@ def fee_changes(batch: DataFrame) -> DataFrame:
     return rows.groupBy(*fees.FEE_KEYS, F.to_date(fees.LOAD_TIME).alias("load_day")).agg(best).select(*fees.FEE_KEYS, "best.*")
 
 
-#: Micro-batches whose changes readers add to the stored table, before they are folded into it.
-FOLD_AFTER = 32
-
-
-def _changes_folder(spark: SparkSession, state: str) -> str:
-    """Where changes go that the stage table's current version lacks."""
-    version = current_version_path(spark, f"{state}/stage_outlet_fees")
-    return f"{state}/changes/{version.rpartition('_')[2] if version else 'v0'}"
-
-
-def _pending_fees(spark: SparkSession, folder: str) -> DataFrame | None:
-    return spark.read.parquet(folder).drop("batch") if path_exists(spark, folder) else None
-
-
-def stored_fees(spark: SparkSession, state: str, dim: DataFrame, initial_stage: DataFrame) -> DataFrame:
-    """The stage fee table with every micro-batch committed so far; it may be read while the stream runs.
-
-    These are the rows of the current version, updated and extended by the load
-    days that came after it.
-    """
-    stage = f"{state}/stage_outlet_fees"
-    stored = scan_table(spark, stage) if table_exists(spark, stage) else initial_stage
-    pending = _pending_fees(spark, _changes_folder(spark, state))
-    return stored if pending is None else fees.apply_replay(stored, materialize(fees.replay_source(pending, dim)))
-
-
-def fold_fee_changes(spark: SparkSession, state: str, dim: DataFrame, initial_stage: DataFrame) -> None:
-    """Publish a version of the stage table that holds all pending load days but the last, which may go on.
-
-    The last day's changes are copied to the next version's folder first, so
-    that readers see the same fees before and after the version appears.
-    """
-    stage, folder = f"{state}/stage_outlet_fees", _changes_folder(spark, state)
-    pending = _pending_fees(spark, folder).withColumn("load_day", F.to_date(fees.LOAD_TIME))
-    last = pending.agg(F.max("load_day")).first()[0]
-    stored = scan_table(spark, stage) if table_exists(spark, stage) else initial_stage
-    following = f"{state}/changes/{next_version_name(spark, stage).rpartition('_')[2]}"
-    open_day = F.col("load_day") == F.lit(last)
-    pending.where(open_day).drop("load_day").write.mode("overwrite").parquet(f"{following}/batch=-1")
-    publish(fees.apply_replay(stored, materialize(fees.replay_source(pending.where(~open_day), dim))), stage)
+def stored_fees(streamed: StreamedTable, dim: DataFrame, initial_stage: DataFrame) -> DataFrame:
+    """The stage fee table with every load day so far; it may be read while the stream runs."""
+    stored, waiting = streamed.stored(), streamed.changes()
+    stage = initial_stage if stored is None else stored
+    return stage if waiting is None else fees.apply_replay(stage, materialize(fees.replay_source(waiting, dim)))
 
 
 def stream_outlet_fee_loads(spark: SparkSession, landing: str, dim: DataFrame, initial_stage: DataFrame,
                             state: str, trigger_once: bool = True) -> DataFrame:
     """Keep the stage fee table upserted as each day's raw fee files land.
 
-    Every micro-batch writes the winning rows of its load day to a folder of its
-    own, which a repeated batch writes again. From then on :func:`stored_fees`
-    has them. After ``FOLD_AFTER`` batches the changes go into the stored table,
-    so that neither a batch nor a reader has to go through all changes ever
-    made. Only changes of batches that Spark has recorded as done are folded in.
+    Every micro-batch adds the winning rows of its load day. Days go into the
+    stored table once they are over: further files of the last day may have
+    rows that win against those already there.
     """
+    streamed = StreamedTable(spark, f"{state}/stage_outlet_fees")
+
+    def fold(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
+        day = F.to_date(fees.LOAD_TIME)
+        last = F.lit(waiting.agg(F.max(day)).first()[0])
+        stored = streamed.stored()
+        over = materialize(fees.replay_source(waiting.where(day < last), dim))
+        return fees.apply_replay(initial_stage if stored is None else stored, over), waiting.where(day == last)
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        folder = _changes_folder(spark, state)
-        done = [n for n in list_names(spark, folder) if n != f"batch={batch_id}"] if path_exists(spark, folder) else []
-        if len(done) >= FOLD_AFTER and f"batch={batch_id}" not in list_names(spark, folder):
-            fold_fee_changes(spark, state, dim, initial_stage)
-            folder = _changes_folder(spark, state)
-        fee_changes(_checked(batch, RAW_FEE_SCHEMA)).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        streamed.add(fee_changes(_checked(batch, RAW_FEE_SCHEMA)), batch_id, fold)
 
     _run(read_landing(spark, landing, RAW_FEE_SCHEMA).writeStream.foreachBatch(each), f"{state}/checkpoint", trigger_once)
-    return stored_fees(spark, state, dim, initial_stage)
+    return stored_fees(streamed, dim, initial_stage)

@@ -8,9 +8,9 @@ import time
 import pytest
 
 from mercurate.plans import fees, pl_history
-from mercurate.sources.tables import current_version_path, load
+from mercurate.sources.tables import load
 from mercurate.sources.typed import RAW_FEE_SCHEMA, RAW_MANAGER_SCHEMA, RAW_PL_SCHEMA
-from mercurate.streaming import jobs
+from mercurate.streaming import changes, jobs
 
 from support import assert_same_rows
 
@@ -53,14 +53,18 @@ def test_pl_stream_restart_equals_one_batch_load(spark, tmp_path):
     assert_same_rows(result, expected)
 
 
-def test_replayed_pl_batch_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("fold_after", [1, 2, 32])
+def test_repeated_pl_batches_change_nothing(spark, tmp_path, monkeypatch, fold_after):
+    monkeypatch.setattr(changes, "FOLD_AFTER", fold_after)
     stage = spark.createDataFrame([("a", "202401", D("0.00"))], "internal_mid string, period string, value decimal(18,2)")
-    batch = spark.createDataFrame(pl_rows()[0], RAW_PL_SCHEMA)
-    core, winners = str(tmp_path / "core"), str(tmp_path / "winners")
-    jobs.apply_pl_batch(batch, stage, core, winners)
-    once = jobs.stored_pl(spark, core, winners).collect()
-    jobs.apply_pl_batch(batch, stage, core, winners)
-    assert_same_rows(jobs.stored_pl(spark, core, winners), once)
+    streamed = changes.StreamedTable(spark, str(tmp_path / "pl"))
+    for number, rows in enumerate(pl_rows()):
+        newest = pl_history.latest_pl_rows(spark.createDataFrame(rows, RAW_PL_SCHEMA))
+        seen = spark.createDataFrame([r for b in pl_rows()[:number + 1] for r in b], RAW_PL_SCHEMA)
+        expected = pl_history.upsert_pl(stage, pl_history.latest_pl_rows(seen)).collect()
+        for _ in range(2):
+            streamed.add(newest, number, lambda waiting: (jobs.newest_pl_rows(streamed), None))
+            assert_same_rows(jobs.stored_pl(streamed, stage), expected)
 
 
 def test_manager_stream_keeps_newest_row_per_id_after_restart(spark, tmp_path):
@@ -99,7 +103,7 @@ def fee_days(count: int) -> list[list[tuple]]:
 
 @pytest.mark.parametrize("fold_after", [2, 3, 32])
 def test_each_fee_day_shows_once_its_batch_is_done(spark, small, tmp_path, monkeypatch, fold_after):
-    monkeypatch.setattr(jobs, "FOLD_AFTER", fold_after)
+    monkeypatch.setattr(changes, "FOLD_AFTER", fold_after)
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     os.makedirs(landing)
     dim = load(spark, small, "fee_categories")
@@ -114,8 +118,7 @@ def test_each_fee_day_shows_once_its_batch_is_done(spark, small, tmp_path, monke
         got = jobs.stream_outlet_fee_loads(spark, landing, dim, stage, state)
         raw = spark.createDataFrame([r for f in files[:stop] for r in f], RAW_FEE_SCHEMA)
         assert_same_rows(got, fees.backfill_fee_loads(spark, raw, dim, stage, str(tmp_path / f"replay{stop}"), 1).collect())
-        assert_same_rows(jobs.stored_fees(spark, state, dim, stage), got.collect())
-    assert (current_version_path(spark, f"{state}/stage_outlet_fees") is not None) == (fold_after < 8)
+    assert (changes.StreamedTable(spark, f"{state}/stage_outlet_fees").stored() is not None) == (fold_after < 8)
 
 
 def test_streams_without_rows_give_empty_tables(spark, small, tmp_path):
