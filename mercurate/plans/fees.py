@@ -104,9 +104,12 @@ def valid_fee_rows(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def fee_load_source(raw: DataFrame, dim: DataFrame) -> DataFrame:
-    """Winners of the newest load day with their categories, one row per key."""
-    day_rows = valid_fee_rows(latest_batch(raw, LOAD_TIME))
+def fee_load_source(raw: DataFrame, dim: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Winners of the newest load day with their categories, one row per key.
+
+    The newest day is looked for around ``now`` first.
+    """
+    day_rows = valid_fee_rows(latest_batch(raw, LOAD_TIME, near=now))
     return with_dimension_categories(winning_fee_per_key(day_rows), dim)
 
 
@@ -144,7 +147,7 @@ def merge_fee_load(stage: DataFrame, source: DataFrame, now: dt.datetime,
 
 def next_stage_after_load(raw: DataFrame, dim: DataFrame, stage: DataFrame, now: dt.datetime) -> DataFrame:
     """The stage fee table after loading the newest raw day."""
-    source = materialize(fee_load_source(raw, dim))
+    source = materialize(fee_load_source(raw, dim, now))
     return merge_fee_load(stage, source, now)
 
 
@@ -162,7 +165,7 @@ def load_latest_outlet_fees(spark: SparkSession, root: str, now: dt.datetime = D
     """
     raw, dim = _inputs(spark, root, "raw_outlet_fees", "fee_categories")
     if target and catalog.partition_columns(spark, target) == ["period"]:
-        source = materialize(fee_load_source(raw, dim))
+        source = materialize(fee_load_source(raw, dim, now))
         catalog.merge_partitions(target, source, lambda stage: merge_fee_load(stage, source, now))
         return scan_table(spark, target).select(*STAGE_FEE_COLUMNS)
     stage = stored(spark, root, "stage_outlet_fees", target)
