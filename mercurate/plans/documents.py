@@ -30,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAGE_BREAK = "\x0c"
 #: Ends a text in a file of several. Its first character occurs in it only once, so no text can run into it.
 TEXT_END = "\x1e-- end of text --\n"
+#: A text's own mark gets a plus sign after its first character, and so does one that looks like that.
+_OWN_MARK, _MARKED_MARK = r"\x1e(\+*-- end of text --\n)", r"\x1e\+(\+*-- end of text --\n)"
 UNDECODABLE = "undecodable"
 PAGE_SCHEMA = "path string, page_no int, text string, error string"
 
@@ -143,13 +145,13 @@ def write_texts(df: DataFrame, path: str, text_col: str = "text", by: str = "sou
 
     Each task writes the texts it has, so nothing is shuffled and a large
     source is written by many tasks. Texts follow each other in a file, each
-    ended by ``TEXT_END``, and :func:`read_texts` reads them back whole; a text
-    that holds ``TEXT_END`` fails the job. With ``one_file_each`` every text
+    ended by ``TEXT_END``, and :func:`read_texts` reads them back whole. All are
+    written byte for byte, but for a plus sign in a text's own ``TEXT_END``. With ``one_file_each`` every text
     has a file of its own, ended by a newline.
     """
     text, end = F.col(text_col), "\n" if one_file_each else TEXT_END
     if not one_file_each:
-        text = F.when(F.contains(text, F.lit(TEXT_END)), F.raise_error(F.lit("a text holds the mark that ends texts"))).otherwise(text)
+        text = F.regexp_replace(text, _OWN_MARK, "\x1e+$1")
     # A folder name cannot be empty, so names made of tildes only, or of nothing, get one tilde more.
     named = F.regexp_replace(F.col(by).cast("string"), "^(~*)$", "$1~")
     writer = df.select(F.coalesce(text, F.lit("")).alias("value"), named.alias(by), F.col(text_col).isNotNull().alias("has_text")).write
@@ -160,7 +162,8 @@ def write_texts(df: DataFrame, path: str, text_col: str = "text", by: str = "sou
 def read_texts(spark: SparkSession, path: str, by: str = "source") -> DataFrame:
     """Read texts written by :func:`write_texts` (many to a file): ``by`` and ``text`` of each."""
     raw = spark.read.schema(f"value string, `{by}` string, has_text boolean").option("lineSep", TEXT_END).text(path)
-    return raw.select(F.regexp_replace(by, "^(~*)~$", "$1").alias(by), F.when(F.col("has_text"), F.col("value")).alias("text"))
+    text = F.regexp_replace("value", _MARKED_MARK, "\x1e$1")
+    return raw.select(F.regexp_replace(by, "^(~*)~$", "$1").alias(by), F.when(F.col("has_text"), text).alias("text"))
 
 
 def statements_to_text(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercurate.operators.filters import require_not_null
+from mercurate.operators.sizing import broadcast_if_bounded, materialize
 from mercurate.plans.accounts import OUTLET_TYPES
 from mercurate.plans.common import publish_and_read
 from mercurate.plans.fees import FEE_KEYS, LOAD_TIME, winning_fee_per_key
@@ -63,9 +64,14 @@ def fee_bounds(stage: DataFrame) -> DataFrame:
 
 
 def tag_outliers(stage: DataFrame) -> DataFrame:
-    """Every stored fee with the bounds of its fee code, tagged ``low`` or ``high`` if outside them."""
+    """Every stored fee with the bounds of its fee code, tagged ``low`` or ``high`` if outside them.
+
+    The bounds are a row per fee code. They are written first, so that their
+    size is known and the stored fees need not be moved to meet them.
+    """
+    bounds, _ = broadcast_if_bounded(materialize(fee_bounds(stage)))
     outlier = F.when(F.col("fee_value") < F.col("lower_bound"), "low").when(F.col("fee_value") > F.col("upper_bound"), "high")
-    return stage.select(*FEE_KEYS, "fee_value").join(fee_bounds(stage), "fee_id", "left").select(
+    return stage.select(*FEE_KEYS, "fee_value").join(bounds, "fee_id", "left").select(
         *FEE_KEYS, "fee_value", "lower_bound", "upper_bound", outlier.alias("outlier"))
 
 

@@ -74,10 +74,11 @@ def test_texts_survive_cuts_between_tasks(spark, tmp_path):
             spark.conf.set(key, value)
 
 
-def test_a_text_with_the_end_mark_fails(spark, tmp_path):
-    df = spark.createDataFrame([("s", f"a{documents.TEXT_END}b")], "source string, text string")
-    with pytest.raises(Exception, match="mark that ends texts"):
-        documents.write_texts(df, str(tmp_path / "t"))
+def test_texts_with_the_end_mark_read_back_whole(spark, tmp_path):
+    mark, looks_alike = documents.TEXT_END, documents.TEXT_END.replace("-- end", "+-- end")
+    texts = [("s", f"a{mark}b"), ("s", mark), ("s", mark * 3 + "\x1e"), ("s", looks_alike), ("s", looks_alike.replace("+", "++") + mark), ("s", mark[:-1])]
+    documents.write_texts(spark.createDataFrame(texts, "source string, text string").coalesce(1), str(tmp_path / "t"))
+    assert sorted(map(tuple, documents.read_texts(spark, str(tmp_path / "t")).collect())) == sorted(texts)
 
 
 def test_one_file_each(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mercurate.operators.batching import batch_rows
-from mercurate.plans import accounts, fees, managers, pl_history, reports
+from mercurate.plans import accounts, fee_checks, fees, managers, pl_history, reports
 from mercurate.sources.tables import load
 
 BAD = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -62,3 +62,8 @@ def test_batch_numbering_has_no_single_task_window(spark, size):
     df = spark.range(50).select(F.col("id").cast("string").alias("k"))
     text = plan_of(batch_rows(df, size, [F.col("k")]))
     assert "Window" not in text
+
+
+def test_tagging_outliers_does_not_move_the_stored_fees(spark, small):
+    text = plan_of(fee_checks.tag_outliers(load(spark, small, "stage_outlet_fees")))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
