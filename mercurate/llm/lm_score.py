@@ -4,7 +4,10 @@ A target model is fitted on documents known to be wanted, a background model on
 all documents. Both read texts as bytes, so they share one vocabulary of 256
 tokens, and both predict a byte from the four before it. The mean difference of
 their losses per token tells how much more a document resembles the target than
-the whole collection: the lower, the more wanted.
+the whole collection: the lower, the more wanted. A document's own counts are
+taken out of both models before it is scored. Otherwise the target model would
+know the wanted documents by heart, and score them by whether they were chosen
+and not by what they are like.
 
 Counts are taken once per chunk of documents, summed over the whole table by
 joins and grouped sums, and brought back to the chunks that have the n-gram, so
@@ -85,27 +88,39 @@ def _count_chunks(batches: Iterable[pa.RecordBatch], kind: pa.DataType) -> Itera
             pa.array([chunk_number()], pa.int64()), pa.array([batch["id"].to_pylist()], pa.list_(kind)),
             pa.array([np.diff(edges)], pa.list_(pa.int64())), pa.array([zstandard.compress(joined)], pa.binary()),
             pa.array([codes], pa.list_(pa.int64())), pa.array([counts[:, 0]], pa.list_(pa.int64())),
-            pa.array([counts[:, 1]], pa.list_(pa.int64())),
-        ], ["chunk", "ids", "sizes", "texts", "ngrams", "background", "target"])
+            pa.array([counts[:, 1]], pa.list_(pa.int64())), pa.array([wanted], pa.list_(pa.bool_())),
+        ], ["chunk", "ids", "sizes", "texts", "ngrams", "background", "target", "wanted"])
 
 
-def _score_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Losses of each document of a chunk, from the losses of the chunk's n-grams."""
+def _score_chunks(batches: Iterable[pa.RecordBatch], scale: float) -> Iterator[pa.RecordBatch]:
+    """Losses of each document of a chunk, from the counts of the chunk's n-grams in all other documents.
+
+    ``scale`` brings background counts to the size of the target's.
+    """
+    bits = 8 * (CONTEXT + 1)
     for batch in batches:
         for row in range(batch.num_rows):
             part = {n: batch[n][row] for n in batch.schema.names}
             edges = np.concatenate(([0], np.cumsum(part["sizes"].values.to_numpy(), dtype=np.int64)))
             data = np.frombuffer(zstandard.decompress(part["texts"].as_py()), np.uint8)
-            model = part["losses"].values
+            wanted, model = part["wanted"].values.to_numpy(zero_copy_only=False), part["model"].values
             known = model.field("ngram").to_numpy() if model is not None else np.empty(0, np.int64)
             order = np.argsort(known)
             known, sums = known[order], np.zeros((len(edges) - 1, 2))
             for first, last in _pieces(edges):
                 found = ngrams(data[edges[first]:edges[last]], edges[first:last + 1] - edges[first])
-                place = order[np.searchsorted(known, found)]
-                for column, name in enumerate(("target", "background")):
-                    total = np.concatenate(([0.0], np.cumsum(model.field(name).to_numpy()[place]))) if len(found) else np.zeros(1)
-                    sums[first:last, column] = np.diff(total[edges[first:last + 1] - edges[first]])
+                if not len(found):
+                    continue
+                owner = np.repeat(np.arange(last - first), np.diff(edges[first:last + 1]))
+                own, times = np.unique(owner << bits | found, return_counts=True)
+                starts = np.flatnonzero(np.diff(own >> 8, prepend=-1))
+                after_context = np.repeat(np.add.reduceat(times, starts), np.diff(starts, append=len(own)))
+                owner, place = own >> bits, order[np.searchsorted(known, own & (1 << bits) - 1)]
+                for column, (name, factor, counted) in enumerate((("target", 1.0, wanted[first:last][owner]), ("background", scale, 1))):
+                    others = (model.field(name).to_numpy()[place] - times * counted) * factor
+                    all_others = (model.field(f"all_{name}").to_numpy()[place] - after_context * counted) * factor
+                    loss = -np.log2((others + SMOOTHING) / (all_others + 256 * SMOOTHING))
+                    sums[first:last, column] = np.bincount(owner, loss * times, last - first)
             yield pa.RecordBatch.from_arrays(
                 [part["ids"].values, pa.array(np.diff(edges)), pa.array(sums[:, 0]), pa.array(sums[:, 1])],
                 ["id", "n_tokens", "target_bits", "background_bits"])
@@ -114,7 +129,7 @@ def _score_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``difference``.
 
-    Losses are bits per token. ``target_ids`` names the wanted documents in its
+    Losses are bits per token, given all other documents. ``target_ids`` names the wanted documents in its
     column ``id_col``. The background counts are scaled to the target's total,
     so that smoothing weighs equally in both models. Texts that are null or
     empty have no tokens and null losses. Without target documents every byte
@@ -128,27 +143,18 @@ def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame, id_col
         "wanted", F.coalesce("wanted", F.lit(False)))
     chunks = stored_chunks(rows.mapInArrow(
         lambda batches: _count_chunks(batches, arrow_kind),
-        f"chunk long, ids array<{kind.simpleString()}>, sizes array<long>, texts binary, ngrams array<long>, background array<long>, target array<long>"))
+        f"chunk long, ids array<{kind.simpleString()}>, sizes array<long>, texts binary, ngrams array<long>, background array<long>, target array<long>, wanted array<boolean>"))
     counts = chunks.select("chunk", F.explode(F.arrays_zip("ngrams", "background", "target")).alias("n")).select(
         "chunk", F.col("n.ngrams").alias("ngram"), "n.background", "n.target")
-    model = written(_losses(counts), "losses")
-    losses = counts.select("chunk", "ngram").join(model, "ngram").groupBy("chunk").agg(
-        F.collect_list(F.struct("ngram", "target", "background")).alias("losses"))
-    scored = chunks.select("chunk", "ids", "sizes", "texts").join(losses, "chunk", "left").mapInArrow(
-        _score_chunks, f"id {kind.simpleString()}, n_tokens long, target_bits double, background_bits double")
-    per_token = [F.when(F.col("n_tokens") > 0, F.col(f"{m}_bits") / F.col("n_tokens")).alias(f"{m}_loss") for m in ("target", "background")]
-    return scored.select("id", "n_tokens", *per_token).withColumn("difference", F.col("target_loss") - F.col("background_loss"))
-
-
-def _losses(counts: DataFrame) -> DataFrame:
-    """Bits that each model needs for the last token of every n-gram."""
     sums = written(counts.groupBy("ngram").agg(F.sum("background").alias("background"), F.sum("target").alias("target")), "ngrams")
     total = sums.agg(F.sum("background").alias("background"), F.sum("target").alias("target")).first()
     scale = (total["target"] or 0) / (total["background"] or 1) or 1.0
-    scaled = sums.select("ngram", F.shiftright("ngram", 8).alias("context"), (F.col("background") * scale).alias("background"), "target")
-    contexts = scaled.groupBy("context").agg(F.sum("background").alias("all_background"), F.sum("target").alias("all_target"))
-
-    def bits(count: str) -> F.Column:
-        return -F.log2((F.col(count) + SMOOTHING) / (F.col(f"all_{count}") + 256 * SMOOTHING))
+    contexts = sums.groupBy(F.shiftright("ngram", 8).alias("context")).agg(F.sum("background").alias("all_background"), F.sum("target").alias("all_target"))
+    model = written(sums.join(contexts, F.shiftright("ngram", 8) == F.col("context")).drop("context"), "model")
+    models = counts.select("chunk", "ngram").join(model, "ngram").groupBy("chunk").agg(
+        F.collect_list(F.struct("ngram", "target", "all_target", "background", "all_background")).alias("model"))
+    scored = chunks.select("chunk", "ids", "sizes", "texts", "wanted").join(models, "chunk", "left").mapInArrow(
+        lambda batches: _score_chunks(batches, scale), f"id {kind.simpleString()}, n_tokens long, target_bits double, background_bits double")
+    per_token = [F.when(F.col("n_tokens") > 0, F.col(f"{m}_bits") / F.col("n_tokens")).alias(f"{m}_loss") for m in ("target", "background")]
+    return scored.select("id", "n_tokens", *per_token).withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
-    return scaled.join(contexts, "context").select("ngram", bits("target").alias("target"), bits("background").alias("background"))

@@ -210,7 +210,7 @@ def test_scores_prefer_texts_like_the_target(spark, odd_texts):
     scores = lm_score.cross_entropy_difference(odd_texts, odd_texts.where("doc_id = 8")).collect()
     assert len(scores) == odd_texts.count()
     by_id = {r["id"]: r for r in scores}
-    assert by_id[0]["difference"] is None and by_id[8]["difference"] < by_id[6]["difference"]
+    assert by_id[0]["difference"] is None and by_id[9]["difference"] < by_id[6]["difference"]
 
 
 def test_empty_tables_give_empty_results(spark, odd_texts):
