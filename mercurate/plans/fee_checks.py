@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mercurate.functions.rules import MONTH
 from mercurate.operators.filters import require_not_null
 from mercurate.operators.sizing import broadcast_if_bounded, materialize
 from mercurate.plans.accounts import OUTLET_TYPES
@@ -12,10 +13,6 @@ from mercurate.plans.common import publish_and_read
 from mercurate.plans.fees import FEE_KEYS, LOAD_TIME, winning_fee_per_key
 from mercurate.sources.tables import load
 
-#: A month as ``YYYYMM``; ``\z`` also rejects a line break at the end.
-MONTH = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
-
-
 # --------------------------------------------------------------------------
 # Stored fees against the raw history
 # --------------------------------------------------------------------------

@@ -64,12 +64,12 @@ def winning_fee_per_key(rows: DataFrame) -> DataFrame:
     repeats count once. ``max`` over a struct has a map-side partial step (Spark
     sorts for it, as the struct holds text): a hot outlet is pre-reduced in every task.
     """
-    return rows.groupBy(*FEE_KEYS).agg(F.max(_winner_order()).alias("__w")).select(
+    return rows.groupBy(*FEE_KEYS).agg(F.max(winner_order()).alias("__w")).select(
         *FEE_KEYS, F.col("__w.v").alias("fee_value")
     )
 
 
-def _winner_order() -> Column:
+def winner_order() -> Column:
     return F.struct(
         F.col(LOAD_TIME).alias("ts"), F.col("fee_value").alias("v"), F.col("meta_file_name").alias("f")
     )
@@ -286,7 +286,7 @@ def rebuild_from_history(raw: DataFrame, dim: DataFrame) -> DataFrame:
     """One current stage row per key from the whole raw history."""
     valid = require_not_null(raw, FEE_KEYS + [LOAD_TIME])
     per_key = valid.groupBy(*FEE_KEYS).agg(
-        F.max(_winner_order()).alias("__w"),
+        F.max(winner_order()).alias("__w"),
         F.min(LOAD_TIME).alias("insert_timestamp"),
         F.max(LOAD_TIME).alias("update_timestamp"),
     ).select(*FEE_KEYS, F.col("__w.v").alias("fee_value"), "insert_timestamp", "update_timestamp")
@@ -313,7 +313,7 @@ def replay_source(raw: DataFrame, dim: DataFrame | None, first_day: dt.date | No
     if last_day is not None:
         rows = rows.where(F.col(LOAD_TIME) < ts_lit(last_day + dt.timedelta(days=1)))
     per_key = rows.groupBy(*FEE_KEYS).agg(
-        F.max(_winner_order()).alias("__w"),
+        F.max(winner_order()).alias("__w"),
         F.to_date(F.min(LOAD_TIME)).alias("first_day"),
         F.to_date(F.max(LOAD_TIME)).alias("last_day"),
     ).select(*FEE_KEYS, F.col("__w.v").alias("fee_value"), "first_day", "last_day")
