@@ -9,10 +9,13 @@ all words of a shorter item.
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterator
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercurate.llm.common import fresh_name, text_function, written
@@ -115,6 +118,9 @@ def find_passages(words: list[bytes], automaton: tuple) -> tuple[list[tuple[int,
     return spans, items
 
 
+_FOUND = "struct<n_words:bigint,spans:array<struct<first:bigint,end:bigint>>,items:array<string>>"
+
+
 def joined(spans: list[tuple[int, int]], start: int, end: int) -> list[tuple[int, int]]:
     """Add a range that ends last to ordered ranges, merging those it touches."""
     while spans and spans[-1][1] >= start:
@@ -123,14 +129,53 @@ def joined(spans: list[tuple[int, int]], start: int, end: int) -> list[tuple[int
     return spans
 
 
-def _automata(items: DataFrame, window: int, id_col: str, text_col: str) -> Iterator[tuple]:
-    """Automata of about ``AUTOMATON_CHARS`` that together hold all items; equal texts share a place."""
+def _automata(items: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
+    """Packed automata of about ``AUTOMATON_CHARS`` that together hold all items, as rows of ``part`` and ``packed``.
+
+    Each is built in a task. Equal texts share a place.
+    """
     rows = written(items.where(F.col(text_col).isNotNull()).groupBy(F.col(text_col).alias("text")).agg(
         F.collect_set(F.coalesce(F.col(id_col).cast("string"), F.lit(""))).alias("ids")), "items")
     parts = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // AUTOMATON_CHARS + 1
-    for part in range(parts):
-        mine = rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
-        yield build_automaton([(i, normal_words(r["text"])) for r in mine.toLocalIterator() for i in r["ids"]], window)
+
+    def build(own: pa.Table) -> pa.Table:
+        automaton = build_automaton([(i, normal_words(r["text"])) for r in own.to_pylist() for i in r["ids"]], window)
+        return pa.table({"part": own["part"][:1], "packed": pa.array([zstandard.compress(pickle.dumps(automaton))], pa.binary())})
+
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts)).cast("long"))
+    return written(dealt.groupBy("part").applyInArrow(build, "part long, packed binary"), "automata")
+
+
+@lru_cache(maxsize=1)
+def _unpacked(packed: bytes) -> tuple:
+    """The automaton last asked for, kept for further tasks of the same process."""
+    return pickle.loads(zstandard.decompress(packed))
+
+
+def _passages(documents: DataFrame, packed: bytes, text_col: str, before: Column | None) -> Column:
+    """Passages of one automaton's items in each text, joined with those found ``before``."""
+    shared = documents.sparkSession.sparkContext.broadcast(packed)
+
+    def start():
+        automaton = _unpacked(shared.value)
+
+        def work(rows: list) -> list:
+            found = []
+            for row in rows:
+                text, earlier = row if isinstance(row, tuple) else (row, None)
+                words = normal_words(text)
+                spans, ids = find_passages(words, automaton)
+                for other in earlier or ():
+                    spans += [(span["first"], span["end"]) for span in other["spans"]]
+                    ids.update(other["items"])
+                merged: list[tuple[int, int]] = []
+                for first, end in sorted(spans, key=lambda s: s[1]):
+                    joined(merged, first, end)
+                found.append({"n_words": len(words), "spans": [{"first": a, "end": b} for a, b in merged], "items": sorted(ids)})
+            return found
+        return work
+
+    return text_function(start, _FOUND)(F.col(text_col), *([] if before is None else [before]))
 
 
 def with_passages(documents: DataFrame, items: DataFrame, window: int = 10, text_col: str = "text",
@@ -140,32 +185,33 @@ def with_passages(documents: DataFrame, items: DataFrame, window: int = 10, text
     ``spans`` are ordered, separate ranges of words (first, end) inside
     occurrences of item windows; ``items`` are the ids as sorted strings, the
     empty string for items without an id. A null text has no words, and an
-    empty benchmark is found nowhere. Other columns and repeated rows stay.
+    empty benchmark is found nowhere. Repeated rows and all columns stay, but
+    for one that is called ``name``.
+
+    A large benchmark takes several automata and a pass over the texts for
+    each. What a pass finds is written before the next begins, so that the
+    driver and the tasks hold one automaton at a time.
     """
-    returns = "struct<n_words:bigint,spans:array<struct<first:bigint,end:bigint>>,items:array<string>>"
-    for number, automaton in enumerate(_automata(items, window, item_id_col, item_text_col)):
-        shared = documents.sparkSession.sparkContext.broadcast(automaton)
-
-        def start(shared=shared):
-            def work(rows: list) -> list:
-                found = []
-                for row in rows:
-                    text, before = row if isinstance(row, tuple) else (row, None)
-                    words = normal_words(text)
-                    spans, ids = find_passages(words, shared.value)
-                    for span in before["spans"] if before else ():
-                        spans.append((span["first"], span["end"]))
-                        ids.update(before["items"])
-                    merged: list[tuple[int, int]] = []
-                    for first, end in sorted(spans, key=lambda s: s[1]):
-                        joined(merged, first, end)
-                    found.append((len(words), merged, sorted(ids)))
-                return [{"n_words": n, "spans": [{"first": a, "end": b} for a, b in spans], "items": ids} for n, spans, ids in found]
-            return work
-
-        columns = [F.col(text_col), *([F.col(name)] if number else [])]
-        documents = documents.withColumn(name, text_function(start, returns)(*columns))
-    return documents
+    automata = _automata(items, window, item_id_col, item_text_col)
+    parts = [r["part"] for r in automata.select("part").collect()]
+    key, before, found = fresh_name(documents, "text_key"), None, []
+    digest = F.unhex(F.sha2(F.col(text_col), 256))
+    for number, part in enumerate(parts, 1):
+        packed = bytes(automata.where(F.col("part") == part).first()["packed"])
+        if number < len(parts):
+            hits = documents.select(digest.alias(key), _passages(documents, packed, text_col, None).alias("found"))
+            found.append(written(hits.where(F.size("found.spans") > 0).dropDuplicates([key]), "passages"))
+    if found:
+        earlier = found[0]
+        for more in found[1:]:
+            earlier = earlier.union(more)
+        before = fresh_name(documents, "earlier_passages")
+        earlier = written(earlier.groupBy(key).agg(F.collect_list("found").alias(before)), "passages")
+        documents = documents.withColumn(key, digest).join(earlier, key, "left").drop(key)
+    if not parts:
+        packed = zstandard.compress(pickle.dumps(build_automaton([], window)))
+    found_now = _passages(documents, packed, text_col, None if before is None else F.col(before))
+    return documents.withColumn(name, found_now).drop(*([before] if before else []))
 
 
 def cut_passages(text: str, spans: list) -> str:
@@ -184,10 +230,11 @@ def remove_contamination(documents: DataFrame, items: DataFrame, window: int = 1
     """Cut benchmark passages from texts, and drop documents that consist of them.
 
     A document goes when more than ``max_coverage`` of its words lie in passages
-    of the benchmark; other documents lose those passages and nothing else.
+    of the benchmark; other documents lose those passages and nothing else. Null
+    and empty texts and repeated rows stay.
     """
     key, name = fresh_name(documents, "document_key"), fresh_name(documents, "passages")
-    keyed = documents.withColumn(key, F.xxhash64(F.col(text_col)))
+    keyed = documents.withColumn(key, F.unhex(F.sha2(F.col(text_col), 256)))
     found = with_passages(keyed.select(key, F.col(text_col).alias("text")), items, window, "text", item_id_col, item_text_col, "found")
     hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
     found = written(found.where(F.size("found.spans") > 0).select(key, F.struct(
