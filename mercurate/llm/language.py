@@ -96,6 +96,11 @@ def _text_evidence(model: dict[str, np.ndarray], documents: DataFrame) -> Callab
     return text_function(start, "array<double>")
 
 
+def _main_language(declared: Column) -> Column:
+    """``de`` for ``de-AT`` or ``DE_at``."""
+    return F.lower(F.substring_index(F.substring_index(F.trim(declared), "-", 1), "_", 1))
+
+
 def identify_languages(
     documents: DataFrame, model: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text",
     declared: Column | None = None, suffix: Column | None = None, host: Column | None = None,
@@ -114,7 +119,7 @@ def identify_languages(
         return documents.select(*text_key(id_col, text_col), F.lit("und").alias("language"),
                                 F.lit(0.0).alias("confidence"), F.lit(False).alias("kept"))
     languages, nothing = list(model), F.lit(None).cast("string")
-    short = F.lower(F.substring_index(F.substring_index(F.trim(nothing if declared is None else declared), "-", 1), "_", 1))
+    short = _main_language(nothing if declared is None else declared)
     rows = documents.select(
         *text_key(id_col, text_col), short.alias("declared"), (nothing if suffix is None else suffix).alias("suffix"),
         F.coalesce(nothing if host is None else host, F.lit("")).alias("host"),
@@ -167,9 +172,16 @@ def address_parts(url: Column) -> dict[str, Column]:
 
 def in_known_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang", host_col: str = "source") -> DataFrame:
-    """Keep the documents whose language can be told, with all their columns."""
-    found = identify_languages(documents, fit_text_model(documents, id_col, text_col, lang_col), id_col, text_col,
-                               declared=F.col(lang_col), host=F.col(host_col))
+    """Keep the documents whose language can be told, with all their columns.
+
+    Those that are declared to be in a language without a text model stay as
+    well: too few texts have it to judge them. Repeated rows are kept or
+    dropped together; null and empty texts stay if their declaration tells.
+    """
+    model = fit_text_model(documents, id_col, text_col, lang_col)
+    found = identify_languages(documents, model, id_col, text_col, declared=F.col(lang_col), host=F.col(host_col))
     key = fresh_name(documents, "document_key")
     rejected = written(found.where(~F.col("kept")).select(F.struct("id", "text_hash").alias(key)).distinct(), "rejected")
-    return documents.withColumn(key, F.struct(*text_key(id_col, text_col))).join(rejected, key, "left_anti").drop(key)
+    judged = F.col(lang_col).isNull() | _main_language(F.col(lang_col)).isin(["", *model])
+    keyed = documents.withColumn(key, F.when(judged, F.struct(*text_key(id_col, text_col))))
+    return keyed.join(rejected, key, "left_anti").drop(key)

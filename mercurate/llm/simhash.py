@@ -209,6 +209,12 @@ def one_per_group(documents: DataFrame, shingle_words: int = 4, max_distance: in
     rows = near_duplicate_groups(documents, shingle_words, max_distance, id_col, text_col)
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")).alias("first")
     key = fresh_name(documents, "document_key")
-    kept = written(rows.groupBy("root").agg(first).select(F.struct("first.id", "first.text_hash").alias(key)), "kept")
-    keyed = documents.withColumn(key, F.struct(*text_key(id_col, text_col)))
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    kept = rows.groupBy("root").agg(first).select(F.struct("first.id", "first.text_hash").alias(key))
+    keys = written(rows.groupBy(F.struct("id", "text_hash").alias(key)).count(), "keys")
+    kept = written(kept.join(keys, key), "kept")
+    dropped = written(keys.join(kept, key, "left_anti").select(key), "dropped")
+    # Texts are compared only where a row that stays is repeated.
+    repeated = written(kept.where("count > 1").select(key), "repeated")
+    keyed = documents.withColumn(key, F.struct(*text_key(id_col, text_col))).join(dropped, key, "left_anti")
+    once = keyed.join(repeated, key, "left_semi").dropDuplicates([key])
+    return keyed.join(repeated, key, "left_anti").unionByName(once).drop(key)

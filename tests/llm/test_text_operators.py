@@ -206,6 +206,12 @@ def test_rare_languages_keep_their_model(spark, monkeypatch):
     assert sorted(language.fit_text_model(spark.createDataFrame(rows, "doc_id int, text string, lang string"))) == ["de", "en"]
 
 
+def test_documents_in_languages_without_a_model_stay(spark):
+    rows = [(i, "the weather with those other things", "en") for i in range(40)] + [(40, "dydh da ha fatla genes", "kw"), (41, "???", None), (42, "", "en-GB"), (43, None, "")]
+    kept = language.in_known_languages(spark.createDataFrame([(*r, "s") for r in rows], "doc_id int, text string, lang string, source string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(41), 42]
+
+
 def test_scores_prefer_texts_like_the_target(spark, odd_texts):
     scores = lm_score.cross_entropy_difference(odd_texts, odd_texts.where("doc_id = 8")).collect()
     assert len(scores) == odd_texts.count()
