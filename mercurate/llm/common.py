@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -26,6 +27,18 @@ SEQUENCE = 4
 ORDERS = np.random.RandomState(7).randint(1, 1 << 62, 16, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark uses a Python process for many tasks, and each would otherwise hold
+    what its largest task took, beside the memory of the JVM.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def text_function(start: Callable[[], Callable[[list], list | pa.Array]], returns: str) -> Callable[..., Column]:
     """A column function over texts that runs in Python tasks.
 
@@ -45,7 +58,7 @@ def text_function(start: Callable[[], Callable[[list], list | pa.Array]], return
                 done = work(values[0] if len(values) == 1 else list(zip(*values)))
                 parts.append(done.cast(kind) if isinstance(done, pa.Array) else pa.array(done, kind))
             yield pa.concat_arrays(parts) if parts else pa.array([], kind)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return evaluate(batches)
@@ -69,7 +82,7 @@ def chunked(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_B
     for batch in batches:
         for first, end in _slices(batch[column], limit):
             yield batch.slice(first, end - first)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def sketch(words: list[str], numbers: dict[str, int]) -> np.ndarray:

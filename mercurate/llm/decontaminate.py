@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import pickle
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -146,18 +145,12 @@ def _automata(items: DataFrame, window: int, id_col: str, text_col: str) -> Data
     return written(dealt.groupBy("part").applyInArrow(build, "part long, packed binary"), "automata")
 
 
-@lru_cache(maxsize=1)
-def _unpacked(packed: bytes) -> tuple:
-    """The automaton last asked for, kept for further tasks of the same process."""
-    return pickle.loads(zstandard.decompress(packed))
-
-
 def _passages(documents: DataFrame, packed: bytes, text_col: str, before: Column | None) -> Column:
     """Passages of one automaton's items in each text, joined with those found ``before``."""
     shared = documents.sparkSession.sparkContext.broadcast(packed)
 
     def start():
-        automaton = _unpacked(shared.value)
+        automaton = pickle.loads(zstandard.decompress(shared.value))
 
         def work(rows: list) -> list:
             found = []
