@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from mercurate.llm.common import chunk_number, chunked, stored_chunks
+from mercurate.llm.common import CHUNK_BYTES, chunk_number, chunked, release_memory, stored_chunks
 
 #: How texts are cut into pre-tokens, each encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,14 +63,14 @@ def unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
     return np.frombuffer(raw[4:end], np.uint32), raw[end:]
 
 
-def _chunks(documents: DataFrame, id_col: str, text_col: str, pattern: str, shares: int) -> DataFrame:
+def _chunks(documents: DataFrame, id_col: str, text_col: str, pattern: str, shares: int, chunk_bytes: int) -> DataFrame:
     """One row per chunk of documents: their ids, word counts and word numbers, and the distinct words by share."""
     kind = documents.schema[id_col].dataType
     names = ["chunk", "ids", "sizes", "order", "words"]
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = splitter(pattern).findall
-        for batch in chunked(batches, "text"):
+        for batch in chunked(batches, "text", chunk_bytes):
             numbers, used = _Numbers(), []
             for text in batch["text"]:
                 used.append(np.fromiter(map(numbers.__getitem__, find(text.as_py() or "")), np.uint32))
@@ -100,17 +100,18 @@ def _chunks(documents: DataFrame, id_col: str, text_col: str, pattern: str, shar
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+           id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One row per document: ``id`` and ``tokens``, its token ids in order.
 
     Null and empty texts have no tokens; special tokens are never made.
     Repeated rows are encoded each, in whatever order. Every single byte must
-    be in ``ranks``.
+    be in ``ranks``. Texts are packed into chunks of about ``chunk_bytes``:
+    smaller ones need less memory, but move common words more often.
     """
     spark = documents.sparkSession
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = documents.schema[id_col].dataType
-    chunks = stored_chunks(_chunks(documents, id_col, text_col, pattern, shares))
+    chunks = stored_chunks(_chunks(documents, id_col, text_col, pattern, shares, chunk_bytes))
     shared = spark.sparkContext.broadcast(ranks)
 
     def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +129,8 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
                     found.append(ids)
                 done.append(pack(found))
             yield pa.RecordBatch.from_arrays([batch["chunk"], batch["share"], pa.array(done, pa.binary())], ["chunk", "share", "packed"])
+        known.clear()
+        release_memory()
 
     words = chunks.select("chunk", F.explode("words").alias("w")).select("chunk", "w.share", "w.packed")
     encoded = words.repartition(shares, "share").mapInArrow(encode_words, "chunk long, share int, packed binary")
@@ -156,6 +159,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
                         part["ids"].values.slice(first, last - first),
                         pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat.astype(np.int32)))], ["id", "tokens"])
                     first = last
+        release_memory()
 
     return chunks.drop("words").join(ids, "chunk", "left").mapInArrow(reassemble, f"id {kind.simpleString()}, tokens array<int>")
 
