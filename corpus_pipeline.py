@@ -47,7 +47,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text; ``text`` is what its tokens decode to."""
     bound_batches(spark)
     ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = written(encode(docs, ranks), "tokens")
+    encoded = written(encode(docs, ranks, chunk_bytes=5 << 20), "tokens")
     return encoded.select(F.col("id").alias("doc_id"), "tokens", decoded("tokens", ranks, spark).cast("string").alias("text"))
 
 
