@@ -1,32 +1,120 @@
 """Whole files as rows: ``(path, relative_path, length, content)``.
 
-Spark's ``binaryFile`` source reads file bytes on the executors, but it
-skips empty files and names starting with ``_`` or ``.``. A folder of
-delivered documents may hold such files, so the scan lists the tree with the
-Hadoop FileSystem (as Spark's own file index does), reads ordinary files with
-``binaryFile`` and fills in the rest: empty files get empty content, and
-hidden non-empty files are read by executors with Arrow's file systems.
+A folder of delivered documents may hold very many small files, some of them
+empty or with names starting with ``_`` or ``.``. Tasks list its folders, level by
+level, and then read the files that were found, dealt out evenly, with Arrow's
+file systems. Only the number of files passes through the Spark driver.
+
+Where Arrow has no access, Spark's ``binaryFile`` source reads the files. It skips
+empty and hidden ones, so these are found by the Hadoop FileSystem and filled in.
 """
 
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from urllib.parse import unquote
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercurate.operators.sizing import materialize
 from mercurate.sources.tables import hadoop_fs
 
 # Functions of this module run inside Python tasks; shipping them by value
 # means executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FILE_SCHEMA = "path string, relative_path string, length bigint, content binary"
+#: File systems that tasks reach through Arrow as Spark does, without settings of their own.
+ARROW_SCHEMES = ("file", "hdfs")
+#: Files and bytes that a task reads, about, and bytes that it hands on at once.
+TASK_FILES, TASK_BYTES, BATCH_BYTES = 5_000, 64 << 20, 4 << 20
+
+
+def arrow_uri(spark: SparkSession, folder: str) -> str | None:
+    """The address of ``folder`` for Arrow, or None if Arrow has no access to its file system."""
+    fs, jpath = hadoop_fs(spark, folder)
+    uri = re.sub("^file:/+", "file:///", fs.makeQualified(jpath).toUri().toString())
+    if uri.partition(":")[0] not in ARROW_SCHEMES:
+        return None
+    try:
+        pafs.FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException):
+        return None
+    return uri
+
+
+def _list_folders(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = pafs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for folder in batch["relative_path"].to_pylist():
+                found = filesystem.get_file_info(pafs.FileSelector(f"{base.rstrip('/')}/{folder}"))
+                # Hadoop keeps checksums of local files in hidden files beside them.
+                found = [f for f in found if not (uri.startswith("file:") and re.fullmatch(r"\..*\.crc", f.base_name, re.DOTALL))]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([f"{folder}{info.base_name}" for info in found], pa.string()),
+                    pa.array([info.type == pafs.FileType.Directory for info in found], pa.bool_()),
+                    pa.array([info.size or 0 for info in found], pa.int64()),
+                ], ["relative_path", "is_folder", "length"])
+
+    return run
+
+
+def _find_files(spark: SparkSession, uri: str) -> DataFrame:
+    """Path and length of every file under ``uri``; each folder is listed by one task."""
+    folders, levels = spark.createDataFrame([("",)], "relative_path string"), []
+    while True:
+        found = materialize(folders.mapInArrow(_list_folders(uri), "relative_path string, is_folder boolean, length bigint"))
+        levels.append(found.where("NOT is_folder").select("relative_path", "length"))
+        folders = found.where("is_folder").select(F.concat("relative_path", F.lit("/")).alias("relative_path"))
+        n = folders.count()
+        if n == 0:
+            return reduce(DataFrame.unionByName, levels)
+        folders = folders.repartition(min(n, 1_000))
+
+
+def _read_files(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def rows(names: list[str], contents: list[bytes]) -> pa.RecordBatch:
+        lengths = pa.array(map(len, contents), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), lengths, pa.array(contents, pa.binary())], ["relative_path", "length", "content"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = pafs.FileSystem.from_uri(uri)
+        for batch in batches:
+            names, contents, size = [], [], 0
+            for name in batch["relative_path"].to_pylist():
+                with filesystem.open_input_stream(f"{base.rstrip('/')}/{name}", compression=None) as stream:
+                    contents.append(stream.read())
+                names.append(name)
+                size += len(contents[-1])
+                if size >= BATCH_BYTES:
+                    yield rows(names, contents)
+                    names, contents, size = [], [], 0
+            yield rows(names, contents)
+
+    return run
+
+
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
+    """All files under ``root`` with their exact bytes, hidden and empty ones included."""
+    fs, jroot = hadoop_fs(spark, root)
+    uri = arrow_uri(spark, root) if fs.getFileStatus(jroot).isDirectory() else None
+    if uri is None:
+        return scan_files_with_spark(spark, root)
+    files = _find_files(spark, uri)
+    n, size = files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    parts = max(spark.sparkContext.defaultParallelism, n // TASK_FILES, size // TASK_BYTES)
+    prefix = fs.makeQualified(jroot).toString().rstrip("/") + "/"
+    return files.select("relative_path").repartition(parts).mapInArrow(
+        _read_files(uri), "relative_path string, length bigint, content binary"
+    ).select(F.concat(F.lit(prefix), "relative_path").alias("path"), "relative_path", "length", "content")
 
 
 def list_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
@@ -41,8 +129,6 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
 
 
 def _read_with_arrow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs as pafs
-
     for pdf in batches:
         contents = []
         for uri in pdf["path"]:
@@ -59,8 +145,8 @@ def _same_form(path: str) -> str:
     return re.sub(r"^file:/+", "file:/", path)
 
 
-def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    """All files under ``root`` with their exact bytes.
+def scan_files_with_spark(spark: SparkSession, root: str) -> DataFrame:
+    """The same as :func:`scan_files`, for file systems that only Spark reaches.
 
     Ordinary files are listed and read by ``binaryFile`` in the JVM. Only
     the files it skips (empty or hidden names), found by comparing a

@@ -25,6 +25,14 @@ def test_scan_files_keeps_hidden_and_empty_files(spark, tmp_path):
     assert rows == {"a/1.txt": (7, b"one\x0ctwo"), "a/2.txt": (0, b""), "b/_3.txt": (1, b"x"), "b/.4.txt": (2, b"yz")}
 
 
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    for i in range(400):
+        _write(tmp_path, f"s{i % 3}/{i}.txt", b"%d" % i)
+    files = scan_files(spark, str(tmp_path))
+    assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(int(bytes(r["content"])) for r in files.collect()) == list(range(400))
+
+
 def test_pages_and_texts_round_trip(spark, tmp_path):
     _write(tmp_path, "s1/10.txt", "première\x0cpage deux\x0c".encode())
     _write(tmp_path, "s1/11.txt", b"")
