@@ -15,7 +15,7 @@ import re
 import sys
 from collections.abc import Callable, Iterator
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pandas as pd
 import pyarrow as pa
@@ -134,8 +134,8 @@ def _read_with_arrow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for uri in pdf["path"]:
             if uri.startswith("file:") and not uri.startswith("file://"):
                 uri = "file://" + uri[len("file:"):]
-            filesystem, inner = pafs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(inner) as stream:
+            filesystem, inner = pafs.FileSystem.from_uri(quote(uri, safe=":/@"))
+            with filesystem.open_input_stream(inner, compression=None) as stream:
                 contents.append(stream.read())
         yield pdf.assign(content=contents)
 

@@ -1,12 +1,13 @@
 """Document queries: exact round trips over files the test writes itself."""
 
+import gzip
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from mercurate.plans import documents
-from mercurate.sources.files import scan_files
+from mercurate.sources.files import scan_files, scan_files_with_spark
 
 
 def _write(folder, name, data: bytes):
@@ -25,6 +26,17 @@ def test_scan_files_keeps_hidden_and_empty_files(spark, tmp_path):
     assert rows == {"a/1.txt": (7, b"one\x0ctwo"), "a/2.txt": (0, b""), "b/_3.txt": (1, b"x"), "b/.4.txt": (2, b"yz")}
 
 
+def test_both_scans_find_the_same_files(spark, tmp_path):
+    packed = gzip.compress(b"stays packed")
+    for name in ("top.txt", "a/b/c/deep 100%.txt", "a/_x.gz", "a/b/.y.gz", "a/empty", "_h/é.txt"):
+        _write(tmp_path, name, b"" if name == "a/empty" else packed if name.endswith("gz") else name.encode())
+    (tmp_path / "no files").mkdir()
+    found, other = (sorted((r["path"], r["relative_path"], r["length"], bytes(r["content"])) for r in scan(spark, str(tmp_path)).collect())
+                    for scan in (scan_files, scan_files_with_spark))
+    assert found == other and len(found) == 6
+    assert {row[1]: row[3] for row in found}["a/b/.y.gz"] == packed
+
+
 def test_many_small_files_take_few_tasks(spark, tmp_path):
     for i in range(400):
         _write(tmp_path, f"s{i % 3}/{i}.txt", b"%d" % i)
