@@ -16,11 +16,11 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercurate.session import scratch_path
-from mercurate.sources.files import scan_files
+from mercurate.sources.files import arrow_uri, scan_files, write_files
 from mercurate.sources.tables import load
 
 # Functions of this module run inside Python tasks; shipping them by value
@@ -140,6 +140,13 @@ def extract_statement_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select(_doc_id(F.col("path")).alias("doc_id"), "page_no", "text", "error")
 
 
+def _folder_name(value: Column) -> Column:
+    """``value`` as Spark names the folder of a partition."""
+    for sign in "%\"#'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32))):
+        value = F.replace(value, F.lit(sign), F.lit(f"%{ord(sign):02X}"))
+    return F.coalesce(value, F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
 def write_texts(df: DataFrame, path: str, text_col: str = "text", by: str = "source", one_file_each: bool = False) -> None:
     """Write texts as UTF-8 text files, in one folder per ``by`` value.
 
@@ -154,6 +161,10 @@ def write_texts(df: DataFrame, path: str, text_col: str = "text", by: str = "sou
         text = F.regexp_replace(text, _OWN_MARK, "\x1e+$1")
     # A folder name cannot be empty, so names made of tildes only, or of nothing, get one tilde more.
     named = F.regexp_replace(F.col(by).cast("string"), "^(~*)$", "$1~")
+    if one_file_each and arrow_uri(df.sparkSession, path):
+        folder = F.concat(F.lit(f"{by}="), _folder_name(named), F.lit("/has_text="), F.col(text_col).isNotNull().cast("string"))
+        write_files(df.select(folder.alias("folder"), F.concat(F.coalesce(text, F.lit("")), F.lit(end)).alias("value")), path)
+        return
     writer = df.select(F.coalesce(text, F.lit("")).alias("value"), named.alias(by), F.col(text_col).isNotNull().alias("has_text")).write
     writer = writer.option("lineSep", end).option("maxRecordsPerFile", "1" if one_file_each else "0")
     writer.mode("errorifexists").partitionBy(by, "has_text").text(path)

@@ -1,4 +1,4 @@
-"""Whole files as rows: ``(path, relative_path, length, content)``.
+"""Whole files as rows: ``(path, relative_path, length, content)``, and rows as files.
 
 A folder of delivered documents may hold very many small files, some of them
 empty or with names starting with ``_`` or ``.``. Tasks list its folders, level by
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
 from urllib.parse import quote, unquote
@@ -20,12 +21,12 @@ from urllib.parse import quote, unquote
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercurate.operators.sizing import materialize
-from mercurate.sources.tables import hadoop_fs
+from mercurate.sources.tables import hadoop_fs, path_exists
 
 # Functions of this module run inside Python tasks; shipping them by value
 # means executors need not have this package installed.
@@ -117,6 +118,44 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
     ).select(F.concat(F.lit(prefix), "relative_path").alias("path"), "relative_path", "length", "content")
 
 
+def write_files(df: DataFrame, root: str) -> None:
+    """Write the text ``value`` of each row to a file of its own, in the row's ``folder`` under the new folder ``root``.
+
+    A task's files appear among the others when they are whole, so a repeated
+    task does no harm, and ``root`` gets its name once all files are there.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, root):
+        raise FileExistsError(f"folder already exists: {root}")
+    work = f"{root.rstrip('/')}-unfinished-{uuid.uuid4().hex[:12]}"
+    fs, jwork = hadoop_fs(spark, work)
+    done, attempts = (spark._jvm.org.apache.hadoop.fs.Path(jwork, name) for name in ("done", "attempts"))
+    fs.mkdirs(done)
+    fs.mkdirs(attempts)
+    uri = arrow_uri(spark, work)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = pafs.FileSystem.from_uri(uri)
+        made, n, task = set(), 0, TaskContext.get()
+        for batch in batches:
+            for folder, value in zip(batch["folder"].to_pylist(), batch["value"]):
+                if folder not in made:
+                    filesystem.create_dir(f"{base}/done/{folder}")
+                    made.add(folder)
+                attempt = f"{base}/attempts/{task.taskAttemptId()}"
+                with filesystem.open_output_stream(attempt, compression=None) as stream:
+                    stream.write(value.as_buffer())
+                filesystem.move(attempt, f"{base}/done/{folder}/part-{task.partitionId():05d}-{n:07d}.txt")
+                n += 1
+        yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64())], ["n"])
+
+    df.select("folder", "value").mapInArrow(write, "n bigint").agg(F.sum("n")).collect()
+    fs.create(spark._jvm.org.apache.hadoop.fs.Path(done, "_SUCCESS"), False).close()
+    if not fs.rename(done, hadoop_fs(spark, root)[1]):
+        raise OSError(f"the files are complete in {work}/done, but cannot be moved to {root}")
+    fs.delete(jwork, True)
+
+
 def list_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     """Every file under ``root`` (recursive, hidden and empty ones included)."""
     fs, jpath = hadoop_fs(spark, root)

@@ -108,6 +108,20 @@ def test_one_file_each(spark, tmp_path):
         ("source=r", b"c\n"), ("source=s", b"\n"), ("source=s", b"a\nb\n")]
 
 
+def test_one_file_each_takes_one_file_and_named_folders(spark, tmp_path):
+    names = ["s", "", "~", None, "a=b/c%", "x y:\"z\"", "\x01{é}[]^?*'#\\\x7f"]
+    df = spark.createDataFrame([(name, f"text {i}") for i, name in enumerate(names)], "source string, text string")
+    documents.write_texts(df, str(tmp_path / "each"), one_file_each=True)
+    documents.write_texts(df, str(tmp_path / "packed"))
+    files = [p for p in (tmp_path / "each").rglob("*") if p.is_file() and "_SUCCESS" not in p.name]
+    assert len(files) == len(names)
+    each, packed = ({str(p.parent.relative_to(tmp_path / kind)) for p in (tmp_path / kind).rglob("part*.txt")} for kind in ("each", "packed"))
+    assert each == packed
+    with pytest.raises(FileExistsError):
+        documents.write_texts(df, str(tmp_path / "each"), one_file_each=True)
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["each", "packed"]
+
+
 def test_decoder_errors_other_than_bad_bytes_fail_the_job(spark):
     files = spark.createDataFrame([("a", b"1,2"), ("b", b"\xff")], "path string, content binary")
     pages = documents.extract_pages(files, lambda content: content.decode().split(",")).collect()
