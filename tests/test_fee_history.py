@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from mercurate.operators import groups
+from mercurate.operators.sizing import materialize
 from mercurate.plans import fee_history, fees, rollups
 from mercurate.sources.tables import load, publish
 from support import assert_same_rows
@@ -58,3 +60,18 @@ def test_a_long_chain_of_accounts_is_one_group(spark):
     accounts = spark.createDataFrame(rows, "internal_mid string, parent_internal_mid string, merchant_internal_mid string, external_mid string")
     groups = {r[0]: (r[1], r[2]) for r in rollups.account_groups(accounts).collect()}
     assert {groups[f"{i:04}"] for i in range(300)} == {("0000", 300)} and groups["x"] == groups["y"] == ("x", 2)
+
+
+def test_complete_groups_are_not_written_again(spark, monkeypatch):
+    written = []
+
+    def counted(df):
+        written.append(df.count())
+        return materialize(df)
+
+    monkeypatch.setattr(groups, "materialize", counted)
+    pairs = [(f"p{i}{end}", f"pair {i}") for i in range(100) for end in "ab"]
+    chain = [(f"c{i:02d}", f"link {i + step}") for i in range(30) for step in (0, 1)]
+    found = dict(map(tuple, groups.linked_groups(spark.createDataFrame(pairs + chain, "id string, value string")).select("id", "group").collect()))
+    assert found == {i: i[:-1] + "a" for i, _ in pairs} | {i: "c00" for i, _ in chain}
+    assert sum(written) < 4 * len(found)
