@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mercurate.session import scratch_path
 from mercurate.sources.files import arrow_uri, scan_files, write_files
-from mercurate.sources.tables import load
+from mercurate.sources.tables import load, open_partitions
 
 # Functions of this module run inside Python tasks; shipping them by value
 # means executors need not have this package installed.
@@ -167,7 +167,8 @@ def write_texts(df: DataFrame, path: str, text_col: str = "text", by: str = "sou
         return
     writer = df.select(F.coalesce(text, F.lit("")).alias("value"), named.alias(by), F.col(text_col).isNotNull().alias("has_text")).write
     writer = writer.option("lineSep", end).option("maxRecordsPerFile", "1" if one_file_each else "0")
-    writer.mode("errorifexists").partitionBy(by, "has_text").text(path)
+    with open_partitions(df.sparkSession):
+        writer.mode("errorifexists").partitionBy(by, "has_text").text(path)
 
 
 def read_texts(spark: SparkSession, path: str, by: str = "source") -> DataFrame:

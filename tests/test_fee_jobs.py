@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mercurate.operators.filters import on_day
 from mercurate.plans import fees
-from mercurate.sources.tables import load, scan_table
+from mercurate.sources.tables import load, publish, scan_table
 
 from support import assert_same_rows
 
@@ -98,6 +98,18 @@ def test_quarantine_writes_two_folders(spark, small, tmp_path):
     assert rejected.where(F.size("reasons") == 0).count() == 0
 
 
+def test_folders_are_written_without_sorting_rows_first(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    seen, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")), write(self, *a, **k)))
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    df = spark.range(100).withColumn("status", F.col("id") % 7)
+    publish(df, str(tmp_path / "t"), partition_by=["status"])
+    assert int(seen[0]) > 0 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert sorted(map(tuple, scan_table(spark, str(tmp_path / "t")).select("id", "status").collect())) == [(i, i % 7) for i in range(100)]
+
+
 def test_latest_batch_with_a_load_day_partition(spark, small, tmp_path):
     from mercurate.operators.filters import latest_batch
 
