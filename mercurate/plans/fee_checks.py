@@ -119,16 +119,22 @@ def missing_outlet_fees(spark: SparkSession, root: str, target: str | None = Non
 # --------------------------------------------------------------------------
 
 
+#: Raw rows, about, whose keys one task compares with the stored rows; more rows take more tasks, not more memory.
+ROWS_PER_TASK = 250_000
+
+
 def history_versions(raw: DataFrame, stage: DataFrame) -> DataFrame:
     """What each nightly load adds to and updates in the stage table, without replaying the nights.
 
     A night's winner updates every stored row of its key whose insert date is
     not after the night. If there is none on the key's first load day, the key
-    is inserted then, and each later load day updates that row as well.
+    is inserted then, and each later load day updates that row as well. The
+    number of tasks that hold keys grows with the raw table.
     """
     loads = raw.where(F.col(LOAD_TIME).isNotNull()).withColumn("load_day", F.to_date(LOAD_TIME))
-    winners = require_not_null(loads, FEE_KEYS).select(*FEE_KEYS, "load_day").distinct()
-    stored = stage.groupBy(*FEE_KEYS, F.to_date("insert_timestamp").alias("insert_day")).agg(F.count(F.lit(1)).alias("n"))
+    parts = raw.count() // ROWS_PER_TASK + 1
+    winners = require_not_null(loads, FEE_KEYS).select(*FEE_KEYS, "load_day").distinct().repartition(parts, *FEE_KEYS)
+    stored = stage.groupBy(*FEE_KEYS, F.to_date("insert_timestamp").alias("insert_day")).agg(F.count(F.lit(1)).alias("n")).repartition(parts, *FEE_KEYS)
     in_time = F.when(F.col("insert_day") <= F.date_add("load_day", 1), F.col("n"))
     matched = winners.join(stored, FEE_KEYS, "left").groupBy(*FEE_KEYS, "load_day").agg(F.coalesce(F.sum(in_time), F.lit(0)).alias("matched"))
     first = F.min(F.struct("load_day", "matched")).over(Window.partitionBy(*FEE_KEYS))

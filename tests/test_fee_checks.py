@@ -1,6 +1,7 @@
 """Checks and roll-ups of stored fees: small tables built here, and laws that hold on the sample tables."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -15,6 +16,15 @@ def test_a_rebuilt_table_passes_the_audit(spark, small):
     assert fee_checks.audit_fees(load(spark, small, "raw_outlet_fees"), rebuilt).isEmpty()
 
 
+def test_versions_take_more_tasks_for_more_rows(spark, small, monkeypatch):
+    expected = fee_checks.stage_fee_history_versions(spark, small).collect()
+    monkeypatch.setattr(fee_checks, "ROWS_PER_TASK", load(spark, small, "raw_outlet_fees").count() // 20)
+    got = fee_checks.stage_fee_history_versions(spark, small)
+    assert sorted(got.collect()) == sorted(expected)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin|ShuffledHashJoin|BroadcastHashJoin", plan) and re.search(r"hashpartitioning\(internal_mid#\d+, period#\d+, fee_id#\d+L, 21\)", plan)
+
+
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_versions_equal_a_replay_of_the_nights(spark, tables, request):
     root = request.getfixturevalue(tables)
