@@ -6,6 +6,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercurate.plans import fees, pl_history
 from mercurate.sources.tables import load
@@ -130,3 +131,18 @@ def test_streams_without_rows_give_empty_tables(spark, small, tmp_path):
     assert (errors.count(), errors.columns) == (0, ["table_name", "row_text", "meta_validation_errors"])
     stage = load(spark, small, "stage_outlet_fees")
     assert jobs.stream_outlet_fee_loads(spark, landing, load(spark, small, "fee_categories"), stage, str(tmp_path / "fees")).count() == stage.count()
+
+
+def test_few_changes_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "FOLD_AFTER", 2)
+    table = changes.StreamedTable(spark, str(tmp_path / "t"))
+
+    def fold(waiting):
+        stored = table.stored()
+        return (waiting if stored is None else stored.union(waiting)), None
+
+    sizes = [50_000, *[1] * 8]
+    for batch, size in enumerate(sizes):
+        table.add(spark.range(size).withColumn("hash", F.xxhash64("id")), batch, fold)
+    assert len(list((tmp_path / "t" / "stored").glob("_v*"))) == 1
+    assert table.stored().count() + table.changes().count() == sum(sizes)
